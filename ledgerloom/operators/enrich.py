@@ -61,3 +61,30 @@ def enrich_transactions(raw: DataFrame, dictionary: DataFrame, rules: DataFrame)
         minor_to_major("cashbackAmount").alias("cashback_amount"),
         minor_to_major("balance").alias("rest_balance"),
     )
+
+
+def rule_change_impact(raw: DataFrame, dictionary: DataFrame, rules: DataFrame,
+                       new_rules) -> DataFrame:
+    """How a rewritten rule set would recategorise staged transactions, per code.
+
+    ``new_rules`` maps a rule's (category, handle_marker, mcc) columns to the
+    new rule's (category, handle_marker); rows without a rule see NULLs and
+    keep the defaults.  Old and new rule rows are the
+    same rows, so each staged row is paired with its counterpart in one pass
+    over raw, with no second build and no join between the two.
+    """
+    joined = join_rules(join_dictionary(raw, dictionary), rules) \
+        .withColumn("_rule_mcc_kept", F.col("originalMcc"))
+    new_category, new_marker = new_rules(F.col("_rule_category"), F.col("_rule_marker"),
+                                         F.col("_rule_mcc_kept"))
+    old_c = F.coalesce(F.col("_rule_category"), F.lit(DEFAULT_CATEGORY))
+    new_c = F.coalesce(new_category, F.lit(DEFAULT_CATEGORY))
+    old_m = F.coalesce(F.col("_rule_marker"), F.lit(DEFAULT_HANDLE_MARKER))
+    new_m = F.coalesce(new_marker, F.lit(DEFAULT_HANDLE_MARKER))
+    pairs = joined.select(F.col("originalMcc").alias("mcc"), old_c.alias("old_category"),
+                          new_c.alias("new_category"),
+                          (old_c != new_c).alias("_cat"), (old_m != new_m).alias("_flag"))
+    changed = pairs.where(F.col("_cat") | F.col("_flag"))
+    return changed.groupBy("mcc", "old_category", "new_category").agg(
+        F.count(F.when(F.col("_cat"), F.lit(1))).alias("transactions"),
+        F.count(F.when(F.col("_flag"), F.lit(1))).alias("flag_changes"))

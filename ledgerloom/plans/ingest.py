@@ -81,7 +81,7 @@ def ingest_pages(pages: DataFrame, raw: BatchedTable, cursor_log: BatchedTable,
     combined = combined_transactions(pages, extra)
     if stored is None:
         stored = current_cursors(cursor_log.read()).select("account_id", "cursor")
-    fresh = new_transactions(combined, raw.read(), stored, as_of).persist()
+    fresh = new_transactions(combined, raw.read(exclude_batch=batch_id), stored, as_of).persist()
     try:
         if fresh.isEmpty():
             return IngestResult(None, None, written | {"raw_transactions": 0, "ingest_cursors": 0})
@@ -89,7 +89,7 @@ def ingest_pages(pages: DataFrame, raw: BatchedTable, cursor_log: BatchedTable,
     finally:
         fresh.unpersist()
     appended = raw.spark.read.parquet(raw.batch_path(batch_id))
-    old = current_cursors(cursor_log.read()).select("account_id", "cursor")
+    old = current_cursors(cursor_log.read(exclude_batch=batch_id)).select("account_id", "cursor")
     moved = advance_cursors(old, appended).where("changed").select(
         "account_id", "cursor", F.current_timestamp().alias("set_at"))
     written["ingest_cursors"] = cursor_log.append(moved, batch_id)
@@ -112,7 +112,7 @@ def _ingest_once(spark: SparkSession, source_dir: str, job: str):
     return warehouse, raw, log, result
 
 
-def _with_item_columns(df: DataFrame | None, spark: SparkSession) -> DataFrame:
+def with_item_columns(df: DataFrame | None, spark: SparkSession) -> DataFrame:
     columns = ["account_id"] + ITEM_FIELDS
     if df is None:
         schema = T.StructType([T.StructField("account_id", T.StringType()),
@@ -125,7 +125,7 @@ def _with_item_columns(df: DataFrame | None, spark: SparkSession) -> DataFrame:
 def statement_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all landed pages into a copy-free extension of raw; return the appended rows."""
     _, _, _, result = _ingest_once(spark, source_dir, "statement-ingest")
-    return _with_item_columns(result.appended, spark)
+    return with_item_columns(result.appended, spark)
 
 
 def schema_evolving_append(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerloom.operators.enrich import enrich_transactions
+from ledgerloom.functions.expressions import format_month
+from ledgerloom.operators.enrich import enrich_transactions, rule_change_impact
 from ledgerloom.operators.review import apply_decisions, effective_decisions
 from ledgerloom.plans.dimensions import refresh_dimensions, stored_dictionary, stored_rules
 from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.schemas import STAGING
 from ledgerloom.sources.dictionary import dictionary_for, valid_rules
 from ledgerloom.sources.tables import read_table
 
@@ -70,7 +73,7 @@ def append_staging(raw: DataFrame, warehouse: Warehouse, lang: str = "en") -> in
     return warehouse.write(staged, STAGING_TABLE, mode="append")
 
 
-def _refreshed_warehouse(spark: SparkSession, source_dir: str, job: str) -> Warehouse:
+def refreshed_warehouse(spark: SparkSession, source_dir: str, job: str) -> Warehouse:
     warehouse = Warehouse.fresh(spark, job)
     refresh_dimensions(read_table(spark, source_dir, "mcc_codes"),
                        read_table(spark, source_dir, "mcc_rules"), warehouse)
@@ -83,7 +86,7 @@ def staging_build(spark: SparkSession, source_dir: str) -> DataFrame:
     Refreshes the dimensions, writes staging from all raw rows against them
     and returns the table as stored.
     """
-    warehouse = _refreshed_warehouse(spark, source_dir, "staging-build")
+    warehouse = refreshed_warehouse(spark, source_dir, "staging-build")
     create_staging(read_table(spark, source_dir, "raw_transactions"), warehouse)
     return warehouse.read(STAGING_TABLE)
 
@@ -104,7 +107,7 @@ def staging_incremental(spark: SparkSession, source_dir: str,
     Returns the appended rows.  With unchanged dimensions the two loads
     together equal one full build.
     """
-    warehouse = _refreshed_warehouse(spark, source_dir, "staging-incremental")
+    warehouse = refreshed_warehouse(spark, source_dir, "staging-incremental")
     raw = read_table(spark, source_dir, "raw_transactions")
     create_staging(raw.where(F.col("time") < split), warehouse)
     before = warehouse.read(STAGING_TABLE)
@@ -114,3 +117,77 @@ def staging_incremental(spark: SparkSession, source_dir: str,
     warehouse.write(staged, "appended")
     warehouse.write(warehouse.read("appended"), STAGING_TABLE, mode="append")
     return warehouse.read("appended")
+
+
+def staging_backfill(raw: DataFrame, warehouse: Warehouse, lang: str = "en") -> list[tuple[str, int]]:
+    """Stage raw month by month (UTC calendar month of ``time``), oldest first.
+
+    Each month is one incremental load against the high-water marks left by
+    the months before it.  The marks live in a small per-account table that
+    each load extends, so no load re-reads the growing staging table.  The
+    month list comes from one aggregate and holds one entry per calendar
+    month.  Returns (month, rows appended) per month.
+    """
+    month = F.substring(F.timestamp_seconds("time").cast("string"), 1, 7)
+    months = [r.month for r in raw.select(month.alias("month")).distinct()
+              .orderBy("month").collect() if r.month is not None]
+    dictionary = stored_dictionary(warehouse, lang)
+    rules = stored_rules(warehouse)
+    report = []
+    marks = None
+    for i, m in enumerate(months):
+        batch = raw.where(month == m)
+        fresh = batch if marks is None else newer_than_staged(batch, marks)
+        appended = warehouse.write(enrich_transactions(fresh, dictionary, rules),
+                                   f"{STAGING_TABLE}/month={m}")
+        report.append((m, appended))
+        batch_marks = staging_high_water(warehouse.read(f"{STAGING_TABLE}/month={m}"))
+        merged = batch_marks if marks is None else marks.unionByName(batch_marks)
+        warehouse.write(merged.groupBy("account_id").agg(F.max("high_water").alias("high_water")),
+                        f"marks/step={i:05d}")
+        marks = warehouse.read(f"marks/step={i:05d}")
+    return report
+
+
+def staging_backfill_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build staging from empty with one incremental load per month of raw data."""
+    warehouse = refreshed_warehouse(spark, source_dir, "staging-backfill")
+    report = staging_backfill(read_table(spark, source_dir, "raw_transactions"), warehouse)
+    return spark.createDataFrame(report, "month string, appended bigint")
+
+
+EXPORT_SCHEMA_MONTH = "month"
+
+
+def export_by_month(current: DataFrame, folder: str) -> None:
+    """Write staging partitioned by transaction month, replacing the folder's content."""
+    (current.withColumn(EXPORT_SCHEMA_MONTH, format_month("ts"))
+     .write.mode("overwrite").partitionBy(EXPORT_SCHEMA_MONTH).parquet(folder))
+
+
+def staging_export_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the current staging table by month and read the folder back."""
+    warehouse = Warehouse.fresh(spark, "staging-export")
+    folder = warehouse.path("staging_by_month")
+    export_by_month(current_staging(spark, source_dir), folder)
+    schema = T.StructType(STAGING.fields + [T.StructField(EXPORT_SCHEMA_MONTH, T.StringType())])
+    return spark.read.schema(schema).parquet(folder)
+
+
+def regrouped_rules(category, marker, mcc):
+    """The rule rewrite previewed by :func:`rules_change_impact`.
+
+    'Groceries' becomes 'Food', and codes below 1000 that skipped review
+    become reviewed.
+    """
+    new_category = F.when(category == "Groceries", F.lit("Food")).otherwise(category)
+    new_marker = F.when((marker == F.lit(False)) & (mcc < 1000), F.lit(True)).otherwise(marker)
+    return new_category, new_marker
+
+
+def rules_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per code: staged transactions a rewritten rule set would recategorise."""
+    codes = read_table(spark, source_dir, "mcc_codes")
+    rules = valid_rules(read_table(spark, source_dir, "mcc_rules"))
+    return rule_change_impact(read_table(spark, source_dir, "raw_transactions"),
+                              dictionary_for(codes, "en"), rules, regrouped_rules)
