@@ -205,7 +205,8 @@ def apply_requests(staging: DataFrame, requests: DataFrame,
         cands = F.concat(F.coalesce("_routed", F.array()), F.coalesce("_all", F.array()))
         folded = _fold(joined, cands)
         if hits is not None:
-            folded = folded.withColumn("_hits", F.concat(F.col("_prev_hits"), F.col("_hits")))
+            folded = folded.withColumn("_hits", F.concat(F.col("_prev_hits"), F.col("_hits"))) \
+                .drop("_prev_hits")
         if slices > 1:
             folded = folded.checkpoint()
         hits = True

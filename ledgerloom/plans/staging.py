@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions.expressions import format_month
 from ledgerloom.operators.enrich import enrich_transactions, rule_change_impact
+from ledgerloom.operators.incremental import newer_than_staged, staging_high_water
 from ledgerloom.operators.review import apply_decisions, effective_decisions
 from ledgerloom.plans.dimensions import refresh_dimensions, stored_dictionary, stored_rules
 from ledgerloom.sources.warehouse import Warehouse
@@ -46,19 +47,6 @@ def create_staging(raw: DataFrame, warehouse: Warehouse, lang: str = "en") -> in
     return warehouse.write(staged, STAGING_TABLE)
 
 
-def staging_high_water(staging: DataFrame) -> DataFrame:
-    """Greatest staged time per account: the account's high-water mark."""
-    return staging.groupBy("account_id").agg(F.max("trn_unix").alias("high_water"))
-
-
-def newer_than_staged(raw: DataFrame, marks: DataFrame) -> DataFrame:
-    """Raw rows strictly later than their account's mark; all rows of unmarked accounts."""
-    m = marks.select(F.col("account_id").alias("_m_account"), "high_water")
-    joined = raw.join(m, raw["account_id"] == m["_m_account"], "left")
-    keep = F.col("high_water").isNull() | (F.col("time") > F.col("high_water"))
-    return joined.where(keep).select(*raw.columns)
-
-
 def append_staging(raw: DataFrame, warehouse: Warehouse, lang: str = "en") -> int:
     """Append staging rows for raw rows above each account's high-water mark.
 
