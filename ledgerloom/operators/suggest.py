@@ -1,10 +1,11 @@
 """Suggesting categories for pending transactions from earlier decisions.
 
-The model is a table of label counts per feature value, learned with one
-grouped aggregation: per merchant key, per (account, merchant key), per code
-and overall.  A transaction takes the label of its most specific feature
-value seen often enough, with that value's share of the label as the
-confidence.  Fitting and predicting are joins and aggregations; nothing
+The model is a table of the most frequent label per feature value, learned
+with grouped aggregations: per merchant category code, and overall.  A
+transaction takes the label of its first level whose key was seen in
+training, with that key's share of the label as the confidence.  Held-out
+checks showed the code to be the strongest signal: merchant names and the
+rules' own category made predictions worse, so they are not features.  Fitting and predicting are joins and aggregations; nothing
 per-row runs in Python.
 """
 
@@ -13,20 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import merchant_key
 
-# Levels from most to least specific, and the labelled rows a key needs to be
+# Levels in the order they are tried, and the labelled rows a key needs to be
 # used.  The overall level has one key, the empty string, shared by all rows.
-LEVELS = [("account_merchant", 3), ("merchant", 3), ("mcc", 1), ("overall", 1)]
+LEVELS = [("mcc", 1), ("overall", 1)]
 
 
-def features(df: DataFrame, description: str = "description", mcc: str = "originalMcc") -> DataFrame:
+def features(df: DataFrame, mcc: str = "originalMcc") -> DataFrame:
     """Add the feature keys of every level."""
-    m = merchant_key(F.col(description))
-    return df.withColumn("f_merchant", m) \
-        .withColumn("f_account_merchant", F.when(m.isNotNull(), F.concat_ws("\u0001", "account_id", m))) \
-        .withColumn("f_mcc", F.col(mcc).cast("string")) \
-        .withColumn("f_overall", F.lit(""))
+    return df.withColumn("f_mcc", F.col(mcc).cast("string")).withColumn("f_overall", F.lit(""))
 
 
 def fit(labelled: DataFrame) -> DataFrame:

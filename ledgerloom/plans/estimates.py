@@ -57,10 +57,10 @@ def review_audit_sample(spark: SparkSession, source_dir: str, k: int = AUDIT_PER
 
 
 def _labelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger transactions with a decision in force, labelled by canonical category."""
     decided = _decided_population(spark, source_dir).select(
         "account_id", F.col("trn_id").alias("id"), F.col("canonical").alias("label"))
-    ledger = ledger_rows(spark, source_dir).select("account_id", "id", "time", "description",
-                                                   "originalMcc")
+    ledger = ledger_rows(spark, source_dir).select("account_id", "id", "time", "originalMcc")
     return suggest.features(ledger.join(decided, ["account_id", "id"]))
 
 
@@ -69,7 +69,7 @@ def suggestion_quality(labelled: DataFrame, holdout_from: int) -> DataFrame:
     train = labelled.where(F.col("time") < holdout_from)
     test = labelled.where(F.col("time") >= holdout_from)
     model = suggest.predict(test, suggest.fit(train))
-    baseline_model = suggest.fit(train).where(F.col("level").isin("mcc", "overall"))
+    baseline_model = suggest.fit(train)
     baseline = test
     for level in ("mcc", "overall"):
         m = baseline_model.where(F.col("level") == level).select(
@@ -95,6 +95,6 @@ def category_suggestion(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse.write(model.join(cutoff, how="inner"), "suggestion_model")
     warehouse.write(suggestion_quality(labelled, HOLDOUT_FROM), "suggestion_quality")
     waiting = pending(current_staging(spark, source_dir)).groupBy("account_id", "trn_id").agg(
-        F.min("bank_description").alias("description"), F.min("mcc").alias("originalMcc"))
+        F.min("mcc").alias("originalMcc"))
     predicted = suggest.predict(suggest.features(waiting), warehouse.read("suggestion_model"))
     return predicted.select("account_id", "trn_id", "suggestion", "confidence")

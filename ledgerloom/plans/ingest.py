@@ -80,7 +80,8 @@ def ingest_pages(pages: DataFrame, raw: BatchedTable, cursor_log: BatchedTable,
     extra = extra_item_fields(pages)
     combined = combined_transactions(pages, extra)
     if stored is None:
-        stored = current_cursors(cursor_log.read()).select("account_id", "cursor")
+        stored = current_cursors(cursor_log.read(exclude_batch=batch_id)) \
+            .select("account_id", "cursor")
     fresh = new_transactions(combined, raw.read(exclude_batch=batch_id), stored, as_of).persist()
     try:
         if fresh.isEmpty():
