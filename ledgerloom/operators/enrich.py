@@ -9,42 +9,47 @@ from ledgerloom.functions.expressions import (
     DEFAULT_CATEGORY, DEFAULT_COMMENT, DEFAULT_HANDLE_MARKER,
     local_timestamp, mcc_as_text, minor_to_major,
 )
-from ledgerloom.operators.sizing import bounded_broadcast
+from ledgerloom.operators.sizing import MAX_BROADCAST_ROWS, bounded_broadcast
 
 
-def join_dictionary(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
+def join_dictionary(raw: DataFrame, dictionary: DataFrame, checked: bool = False) -> DataFrame:
     """Left-join a flat dictionary on the code written as unpadded decimal text.
 
     A code 742 does not meet a key '0742', nor '5411 '; a NULL code meets
     nothing; repeated dictionary keys repeat the transaction.
     """
-    d = bounded_broadcast(dictionary.select(
+    d = dictionary.select(
         F.col("mcc").alias("_dict_mcc"),
         F.col("group_description").alias("mcc_group_description"),
         F.col("short_description").alias("mcc_short_description"),
-    ))
+    )
+    d = F.broadcast(d) if checked else bounded_broadcast(d)
     return raw.join(d, mcc_as_text(raw["originalMcc"]) == d["_dict_mcc"], "left") \
         .drop("_dict_mcc")
 
 
-def join_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
+def join_rules(raw: DataFrame, rules: DataFrame, checked: bool = False) -> DataFrame:
     """Left-join the parsed rules on the numeric code; repeated rules repeat rows."""
-    r = bounded_broadcast(rules.select(
+    r = rules.select(
         F.col("mcc").alias("_rule_mcc"),
         F.col("category").alias("_rule_category"),
         F.col("comment").alias("_rule_comment"),
         F.col("handle_marker").alias("_rule_marker"),
-    ))
+    )
+    r = F.broadcast(r) if checked else bounded_broadcast(r)
     return raw.join(r, raw["originalMcc"] == r["_rule_mcc"], "left").drop("_rule_mcc")
 
 
-def enrich_transactions(raw: DataFrame, dictionary: DataFrame, rules: DataFrame) -> DataFrame:
+def enrich_transactions(raw: DataFrame, dictionary: DataFrame, rules: DataFrame,
+                        checked: bool = False) -> DataFrame:
     """Raw transactions, one dictionary and the rules to the staging columns.
 
     Both dimensions are small and broadcast, so the enrichment is a map-only
     stage over the raw table: no shuffle, whatever the raw table's size.
+    ``checked`` says the caller already proved both dimensions small (see
+    :func:`dimensions_checked`), so no row count runs again.
     """
-    joined = join_rules(join_dictionary(raw, dictionary), rules)
+    joined = join_rules(join_dictionary(raw, dictionary, checked), rules, checked)
     return joined.select(
         F.col("account_id"),
         F.col("id").alias("trn_id"),
@@ -63,6 +68,12 @@ def enrich_transactions(raw: DataFrame, dictionary: DataFrame, rules: DataFrame)
     )
 
 
+def dimensions_checked(dictionary: DataFrame, rules: DataFrame) -> bool:
+    """Whether both dimensions are within the broadcast bound (two small counts)."""
+    return (dictionary.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+            and rules.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS)
+
+
 def rule_change_impact(raw: DataFrame, dictionary: DataFrame, rules: DataFrame,
                        new_rules) -> DataFrame:
     """How a rewritten rule set would recategorise staged transactions, per code.

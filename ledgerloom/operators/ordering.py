@@ -88,9 +88,11 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     local = Window.partitionBy(*keys, b).orderBy(*ordering)
     carried = F.struct(*[F.col(c).alias(c) for c in carry])
     lagged = with_bucket.withColumn("_prev_local", F.lag(carried).over(local)) \
-        .withColumn("_has_local", F.lag(F.lit(True)).over(local))
-    lasts = with_bucket.groupBy(*keys, b).agg(
-        F.max_by(carried, F.struct(*ordering)).alias("_last"))
+        .withColumn("_has_local", F.lag(F.lit(True)).over(local)) \
+        .withColumn("_rank", F.row_number().over(local))
+    # The bucket's last row is taken by its window rank, so the summary shares
+    # the windowed subtree (and its shuffle) instead of re-reading the input.
+    lasts = lagged.groupBy(*keys, b).agg(F.max_by(carried, F.col("_rank")).alias("_last"))
     prior = Window.partitionBy(*keys).orderBy(b)
     boundary = lasts.select(*keys, b, F.lag("_last").over(prior).alias("_prev_bucket"),
                             F.lag(F.lit(True)).over(prior).alias("_has_bucket"))

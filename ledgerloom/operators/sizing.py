@@ -20,3 +20,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread CPU-heavy input over the cluster when its scan has too few splits.
+
+    A large table arrives in many file splits and is returned unchanged.  A
+    table stored as a few large row groups would put all its rows into a few
+    tasks; it is then dealt round-robin over ``min_partitions`` partitions
+    (default: the session's parallelism) before the costly work.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

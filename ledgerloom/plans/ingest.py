@@ -20,7 +20,7 @@ from ledgerloom.operators.cursors import (
     request_ranges,
 )
 from ledgerloom.operators.pages import combine_items, late_rows, on_time_rows, page_chains
-from ledgerloom.operators.sizing import bounded_broadcast
+from ledgerloom.operators.sizing import bounded_broadcast, spread
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.schemas import ITEM_FIELDS
 from ledgerloom.sources.raw_table import BatchedTable
@@ -46,6 +46,7 @@ class IngestResult:
 
 def combined_transactions(pages: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Items of all valid pages, each account's transaction once."""
+    pages = spread(pages)
     schema = item_schema(list(extra))
     items = statement_items(pages, schema, keep=("page_id", "account_id", "fetched_at"))
     return combine_items(items, ["account_id"] + [f.name for f in schema.fields])
@@ -75,6 +76,7 @@ def ingest_pages(pages: DataFrame, raw: BatchedTable, cursor_log: BatchedTable,
     has committed, so a failed load leaves them untouched and can be replayed.
     """
     written: dict[str, int] = {}
+    pages = spread(pages).persist()
     written["page_quarantine"] = warehouse.write(
         quarantined_pages(pages), f"page_quarantine/batch-{batch_id:08d}")
     extra = extra_item_fields(pages)
@@ -89,6 +91,7 @@ def ingest_pages(pages: DataFrame, raw: BatchedTable, cursor_log: BatchedTable,
         written["raw_transactions"] = raw.append(fresh, batch_id)
     finally:
         fresh.unpersist()
+        pages.unpersist()
     appended = raw.spark.read.parquet(raw.batch_path(batch_id))
     old = current_cursors(cursor_log.read(exclude_batch=batch_id)).select("account_id", "cursor")
     moved = advance_cursors(old, appended).where("changed").select(
@@ -148,7 +151,7 @@ def next_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def statement_json_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per object of every valid page body, every declared field typed."""
-    items = statement_items(read_table(spark, source_dir, "statement_pages"))
+    items = statement_items(spread(read_table(spark, source_dir, "statement_pages")))
     return items.drop("item_pos")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.expressions import format_month
-from ledgerloom.operators.enrich import enrich_transactions, rule_change_impact
+from ledgerloom.operators.enrich import dimensions_checked, enrich_transactions, rule_change_impact
 from ledgerloom.operators.incremental import newer_than_staged, staging_high_water
 from ledgerloom.operators.review import apply_decisions, effective_decisions
 from ledgerloom.plans.dimensions import refresh_dimensions, stored_dictionary, stored_rules
@@ -121,12 +121,13 @@ def staging_backfill(raw: DataFrame, warehouse: Warehouse, lang: str = "en") ->
               .orderBy("month").collect() if r.month is not None]
     dictionary = stored_dictionary(warehouse, lang)
     rules = stored_rules(warehouse)
+    checked = dimensions_checked(dictionary, rules)
     report = []
     marks = None
     for i, m in enumerate(months):
         batch = raw.where(month == m)
         fresh = batch if marks is None else newer_than_staged(batch, marks)
-        appended = warehouse.write(enrich_transactions(fresh, dictionary, rules),
+        appended = warehouse.write(enrich_transactions(fresh, dictionary, rules, checked),
                                    f"{STAGING_TABLE}/month={m}")
         report.append((m, appended))
         batch_marks = staging_high_water(warehouse.read(f"{STAGING_TABLE}/month={m}"))
