@@ -92,7 +92,7 @@ def _verdict(requests: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def typed_requests(requests: DataFrame) -> DataFrame:
-    """Accepted requests as one struct each, numbered in application order.
+    """Accepted requests as one struct each, with ``ord`` their application order.
 
     Per staging column ``c``: ``s_c`` (set it), ``v_c`` (the value, last
     entry wins), ``w_c`` (test it) and ``t_c`` (the value to test).  ``never``
@@ -120,8 +120,7 @@ def typed_requests(requests: DataFrame) -> DataFrame:
         never = never | (F.col(f"w_{c}") & (F.coalesce(F.col(f"_n_{c}"), F.lit(False))
                                             | (F.col(f"_d_{c}") != F.col(f"t_{c}"))))
     per = entries.groupBy("request_id").agg(*aggs)
-    order = Window.orderBy("received_at", "request_id")
-    numbered = accepted.withColumn("ord", F.row_number().over(order))
+    numbered = accepted.withColumn("ord", F.struct("received_at", "request_id"))
     out = numbered.join(per, "request_id", "left").withColumn("never", F.coalesce(never, F.lit(False)))
     return out.drop(*[c for c in out.columns if c.startswith("_n_") or c.startswith("_d_")])
 
@@ -181,9 +180,12 @@ def apply_requests(staging: DataFrame, requests: DataFrame,
     slices = max(1, -(-n_unrouted // max_unrouted))
     cuts = []
     if slices > 1:
+        # Slice edges: every max_unrouted-th unrouted request in order.  Only
+        # the edges reach the driver, one per slice.
         numbered = unrouted.select("ord", F.row_number().over(Window.orderBy("ord")).alias("_i"))
         firsts = numbered.where(((F.col("_i") - 1) % max_unrouted == 0) & (F.col("_i") > 1))
-        cuts = sorted(r["ord"] for r in firsts.select("ord").collect())
+        cuts = sorted((r["ord"]["received_at"], r["ord"]["request_id"])
+                      for r in firsts.select("ord").collect())
     edges = [None, *cuts, None]
 
     rows = staging.select(*COLUMN_TYPES)
@@ -192,9 +194,9 @@ def apply_requests(staging: DataFrame, requests: DataFrame,
         def in_slice(df, lo=lo, hi=hi):
             cond = F.lit(True)
             if lo is not None:
-                cond = cond & (F.col("ord") >= lo)
+                cond = cond & (F.col("ord") >= _order_key(*lo))
             if hi is not None:
-                cond = cond & (F.col("ord") < hi)
+                cond = cond & (F.col("ord") < _order_key(*hi))
             return df.where(cond)
         per_trn = in_slice(routed).groupBy(F.col(f"t_{ROUTE_COLUMN}").alias("_route")) \
             .agg(F.collect_list(_request_struct()).alias("_routed"))
@@ -214,6 +216,11 @@ def apply_requests(staging: DataFrame, requests: DataFrame,
     return rows.withColumnRenamed("_prev_hits", "_hits")
 
 
+def _order_key(received_at, request_id) -> Column:
+    return F.struct(F.lit(received_at).cast("timestamp").alias("received_at"),
+                    F.lit(request_id).cast("bigint").alias("request_id"))
+
+
 def matched_counts(applied: DataFrame) -> DataFrame:
     """Rows matched per request, from :func:`apply_requests`' ``_hits``."""
     return applied.select(F.explode("_hits").alias("request_id")) \
