@@ -49,80 +49,65 @@ def _convert(value: Column, type_name: str) -> Column:
     return trimmed.try_cast(type_name)
 
 
-def _type_key(type_name: str) -> str:
-    return "decimal" if type_name.startswith("decimal") else type_name
-
+def _converts(name: Column, value: Column) -> Column:
+    """Whether ``value`` converts to the type of column ``name`` (NULL converts)."""
+    ok = F.lit(False)
+    for c, t in COLUMN_TYPES.items():
+        ok = F.when(name == c, _convert(value, t).isNotNull()).otherwise(ok)
+    return value.isNull() | ok
 
-# One converted-value column per distinct column type.
-_TYPES = sorted({t for t in COLUMN_TYPES.values()})
 
-
-def _entries(requests: DataFrame) -> DataFrame:
-    """One row per (request, set or where entry), its value converted once per type."""
-    sets = requests.select("request_id", F.lit("set").alias("kind"),
-                           F.posexplode("set_values").alias("pos", "e"))
-    wheres = requests.select("request_id", F.lit("where").alias("kind"),
-                             F.posexplode("where_values").alias("pos", "e"))
-    entries = sets.unionByName(wheres).select(
-        "request_id", "kind", "pos", F.col("e.name").alias("name"), F.col("e.value").alias("value"))
-    type_of = F.create_map(*[x for c, t in COLUMN_TYPES.items() for x in (F.lit(c), F.lit(t))])
-    typed = entries.withColumn("_type", F.element_at(type_of, F.col("name"))).withColumns(
-        {f"_as_{_type_key(t)}": _convert(F.col("value"), t) for t in _TYPES})
-    ok = F.lit(False)
-    for t in _TYPES:
-        ok = F.when(F.col("_type") == t, F.col(f"_as_{_type_key(t)}").isNotNull()).otherwise(ok)
-    return typed.withColumn("_known", F.col("_type").isNotNull()).withColumn(
-        "_ok", F.col("value").isNull() | F.col("_type").isNull() | ok)
+def _verdicts(requests: DataFrame) -> DataFrame:
+    """Requests with their rejection ``reason`` (NULL when accepted)."""
+    entries = F.concat(F.coalesce("set_values", F.array()), F.coalesce("where_values", F.array()))
+    known = list(COLUMN_TYPES)
+    unknown = F.exists(entries, lambda e: ~e["name"].isin(known) | e["name"].isNull())
+    bad = F.exists(entries, lambda e: ~_converts(e["name"], e["value"]))
+    reason = (F.when(F.coalesce(F.size("set_values"), F.lit(0)) <= 0, F.lit("empty set"))
+              .when(unknown, F.lit("unknown column"))
+              .when(bad, F.lit("bad value")))
+    return requests.withColumn("reason", reason)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Per request: the rejection reason (NULL when accepted), tested in a fixed order."""
-    return _verdict(requests, _entries(requests))
+    return _verdicts(requests).select("request_id", "received_at", "reason")
+
+
+def _named(column: str):
+    return lambda e: e["name"] == column
 
 
-def _verdict(requests: DataFrame, entries: DataFrame) -> DataFrame:
-    per = entries.groupBy("request_id").agg(
-        F.max(~F.col("_known")).alias("_unknown"), F.max(~F.col("_ok")).alias("_bad"))
-    base = requests.select("request_id", "received_at", F.size("set_values").alias("_n_set"))
-    rows = base.join(per, "request_id", "left")
-    reason = (F.when(F.col("_n_set") <= 0, F.lit("empty set"))
-              .when(F.coalesce(F.col("_unknown"), F.lit(False)), F.lit("unknown column"))
-              .when(F.coalesce(F.col("_bad"), F.lit(False)), F.lit("bad value")))
-    return rows.select("request_id", "received_at", reason.alias("reason"))
+def _converter(type_name: str):
+    return lambda e: _convert(e["value"], type_name)
 
 
 def typed_requests(requests: DataFrame) -> DataFrame:
-    """Accepted requests as one struct each, with ``ord`` their application order.
+    """Accepted requests as one row each, with ``ord`` their application order.
 
     Per staging column ``c``: ``s_c`` (set it), ``v_c`` (the value, last
     entry wins), ``w_c`` (test it) and ``t_c`` (the value to test).  ``never``
     marks requests whose tests cannot hold (a NULL test value, or one column
-    tested against two different values).
+    tested against two different values).  Everything is read from the
+    request's own arrays, so this is a projection with no shuffle.
     """
-    entries = _entries(requests)
-    verdict = _verdict(requests, entries)
-    accepted = verdict.where(F.col("reason").isNull()).select("request_id", "received_at")
-    entries = entries.join(accepted.select("request_id"), "request_id", "left_semi")
-    aggs = []
+    accepted = _verdicts(requests).where(F.col("reason").isNull())
+    cols = [F.col("request_id"), F.col("received_at"),
+            F.struct("received_at", "request_id").alias("ord")]
     never = F.lit(False)
     for c, t in COLUMN_TYPES.items():
-        is_set = (F.col("kind") == "set") & (F.col("name") == c)
-        is_where = (F.col("kind") == "where") & (F.col("name") == c)
-        conv = F.col(f"_as_{_type_key(t)}")
-        aggs += [
-            F.coalesce(F.max(is_set), F.lit(False)).alias(f"s_{c}"),
-            F.max_by(F.when(is_set, conv), F.when(is_set, F.col("pos"))).alias(f"v_{c}"),
-            F.coalesce(F.max(is_where), F.lit(False)).alias(f"w_{c}"),
-            F.min(F.when(is_where, conv)).alias(f"t_{c}"),
-            F.max(is_where & F.col("value").isNull()).alias(f"_n_{c}"),
-            F.max(F.when(is_where, conv)).alias(f"_d_{c}"),
+        sets = F.filter("set_values", _named(c))
+        tests = F.filter("where_values", _named(c))
+        converted = F.transform(tests, _converter(t))
+        cols += [
+            (F.size(sets) > 0).alias(f"s_{c}"),
+            _convert(F.try_element_at(sets, F.lit(-1))["value"], t).alias(f"v_{c}"),
+            (F.size(tests) > 0).alias(f"w_{c}"),
+            F.try_element_at(converted, F.lit(1)).alias(f"t_{c}"),
         ]
-        never = never | (F.col(f"w_{c}") & (F.coalesce(F.col(f"_n_{c}"), F.lit(False))
-                                            | (F.col(f"_d_{c}") != F.col(f"t_{c}"))))
-    per = entries.groupBy("request_id").agg(*aggs)
-    numbered = accepted.withColumn("ord", F.struct("received_at", "request_id"))
-    out = numbered.join(per, "request_id", "left").withColumn("never", F.coalesce(never, F.lit(False)))
-    return out.drop(*[c for c in out.columns if c.startswith("_n_") or c.startswith("_d_")])
+        never = never | F.exists(tests, lambda e: e["value"].isNull()) \
+            | (F.size(F.array_distinct(converted)) > 1)
+    return accepted.select(*cols, never.alias("never"))
 
 
 def _request_struct() -> Column:
@@ -164,10 +149,10 @@ def apply_requests(staging: DataFrame, requests: DataFrame,
 
     Returns the edited staging columns plus ``_hits``, the ids of the
     requests whose tests all held on that row when they were applied.  The
-    typed requests (one small row per request) are checkpointed once, since
-    routing, counting and every slice read them.
+    typed requests are a projection of the request table, one small row per
+    request, cheap enough to recompute for routing, counting and each slice.
     """
-    typed = typed_requests(requests).where(~F.col("never")).checkpoint()
+    typed = typed_requests(requests).where(~F.col("never"))
     route_ok = F.col(f"w_{ROUTE_COLUMN}")
     sets_route = typed.where(F.col(f"s_{ROUTE_COLUMN}")).limit(1).count() > 0
     if sets_route:

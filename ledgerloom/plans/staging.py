@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,6 +109,14 @@ def staging_incremental(spark: SparkSession, source_dir: str,
     return warehouse.read("appended")
 
 
+def _month_bounds(month: str) -> tuple[int, int]:
+    """Epoch seconds of the first instant of a 'yyyy-MM' UTC month and of the next."""
+    year, mon = (int(x) for x in month.split("-"))
+    start = datetime(year, mon, 1, tzinfo=timezone.utc)
+    end = datetime(year + mon // 12, mon % 12 + 1, 1, tzinfo=timezone.utc)
+    return int(start.timestamp()), int(end.timestamp())
+
+
 def staging_backfill(raw: DataFrame, warehouse: Warehouse, lang: str = "en") -> list[tuple[str, int]]:
     """Stage raw month by month (UTC calendar month of ``time``), oldest first.
 
@@ -125,7 +135,9 @@ def staging_backfill(raw: DataFrame, warehouse: Warehouse, lang: str = "en") ->
     report = []
     marks = None
     for i, m in enumerate(months):
-        batch = raw.where(month == m)
+        start, end = _month_bounds(m)
+        # A range on the stored column reaches the scan as a pushed filter.
+        batch = raw.where((F.col("time") >= start) & (F.col("time") < end))
         fresh = batch if marks is None else newer_than_staged(batch, marks)
         appended = warehouse.write(enrich_transactions(fresh, dictionary, rules, checked),
                                    f"{STAGING_TABLE}/month={m}")
