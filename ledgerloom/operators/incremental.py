@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.sizing import bounded_broadcast
+
 
 def staging_high_water(staging: DataFrame) -> DataFrame:
     """Greatest staged time per account: the account's high-water mark."""
@@ -12,8 +14,14 @@ def staging_high_water(staging: DataFrame) -> DataFrame:
 
 
 def newer_than_staged(raw: DataFrame, marks: DataFrame) -> DataFrame:
-    """Raw rows strictly later than their account's mark; all rows of unmarked accounts."""
-    m = marks.select(F.col("account_id").alias("_m_account"), "high_water")
+    """Raw rows strictly later than their account's mark; all rows of unmarked accounts.
+
+    Marks hold one row per account.  They are broadcast when within the bound,
+    so raw is filtered where it is read and a hot account never gathers in one
+    shuffle partition; beyond the bound the join shuffles and adaptive
+    execution splits skewed partitions.
+    """
+    m = bounded_broadcast(marks.select(F.col("account_id").alias("_m_account"), "high_water"))
     joined = raw.join(m, raw["account_id"] == m["_m_account"], "left")
     keep = F.col("high_water").isNull() | (F.col("time") > F.col("high_water"))
     return joined.where(keep).select(*raw.columns)
