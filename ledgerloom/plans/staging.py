@@ -160,19 +160,22 @@ def staging_backfill_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 EXPORT_SCHEMA_MONTH = "month"
 
 
-def export_by_month(current: DataFrame, folder: str) -> None:
-    """Write staging partitioned by transaction month, replacing the folder's content."""
-    (current.withColumn(EXPORT_SCHEMA_MONTH, format_month("ts"))
-     .write.mode("overwrite").partitionBy(EXPORT_SCHEMA_MONTH).parquet(folder))
+def export_by_month(current: DataFrame, warehouse: Warehouse, name: str) -> None:
+    """Write staging to ``name`` in the job's warehouse, one folder partition per month.
+
+    A rerun replaces the export's content; the folder belongs to the warehouse
+    the job writes to, never to a caller-supplied path.
+    """
+    warehouse.write(current.withColumn(EXPORT_SCHEMA_MONTH, format_month("ts")), name,
+                    partition_by=[EXPORT_SCHEMA_MONTH])
 
 
 def staging_export_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the current staging table by month and read the folder back."""
     warehouse = Warehouse.fresh(spark, "staging-export")
-    folder = warehouse.path("staging_by_month")
-    export_by_month(current_staging(spark, source_dir), folder)
+    export_by_month(current_staging(spark, source_dir), warehouse, "staging_by_month")
     schema = T.StructType(STAGING.fields + [T.StructField(EXPORT_SCHEMA_MONTH, T.StringType())])
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).parquet(warehouse.path("staging_by_month"))
 
 
 def regrouped_rules(category, marker, mcc):

@@ -27,6 +27,7 @@ def page(pid, body, fetch=1, account="a", rfrom=0, rto=10_000, no=0, minute=0):
 
 
 def test_quarantine_reasons_and_retries(spark):
+    # Made-up pages: an error answer, a valid page, a body cut off on purpose, an empty page.
     pages = spark.createDataFrame([
         page(1, '{"errorDescription": "Too many requests"}', minute=1),
         page(2, [item(1, 5)], minute=2),
