@@ -25,7 +25,7 @@ from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.schemas import ITEM_FIELDS
 from ledgerloom.sources.raw_table import BatchedTable
 from ledgerloom.sources.statements import (
-    extra_item_fields, item_schema, quarantined_pages, statement_items,
+    extra_item_fields, item_schema, quarantined_pages, refetch_list, statement_items,
 )
 from ledgerloom.sources.tables import read_table, table_path
 
@@ -160,6 +160,11 @@ def page_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantined_pages(read_table(spark, source_dir, "statement_pages"))
 
 
+def refetch_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement requests to issue again: failed pages that no later page answered."""
+    return refetch_list(read_table(spark, source_dir, "statement_pages"))
+
+
 def combine_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """All valid pages' transactions, each account's transaction once."""
     return combined_transactions(read_table(spark, source_dir, "statement_pages"))

@@ -513,3 +513,11 @@ DISTINCT_STAGING_SQL = f"WITH {_RULES}, {_staging('en')} SELECT DISTINCT * FROM
 
 MONTHLY_EXPORT_SQL = f"""{_CUR}
 SELECT *, strftime(ts, '%Y-%m') AS month FROM cur"""
+
+REFETCH_LIST_SQL = f"""WITH f AS ({BAD_PAGES_SQL}),
+open AS (SELECT f.*, p.range_to, p.fetched_at FROM f JOIN statement_pages p USING (page_id)
+         WHERE NOT f.retried)
+SELECT any_value(account_id) AS account_id, fetch_id, range_from,
+       arg_max(range_to, (fetched_at, page_id)) AS range_to, page_no, count(*) AS failures,
+       arg_max(reason, (fetched_at, page_id)) AS last_reason
+FROM open GROUP BY fetch_id, range_from, page_no"""

@@ -76,3 +76,21 @@ def quarantined_pages(pages: DataFrame) -> DataFrame:
     return joined.select(
         "page_id", "account_id", "fetch_id", "range_from", "page_no", "reason", "message",
         F.coalesce(F.col("_latest_good") > F.col("fetched_at"), F.lit(False)).alias("retried"))
+
+
+def refetch_list(pages: DataFrame) -> DataFrame:
+    """Requests to issue again: quarantined requests that no later valid page answered.
+
+    One row per (fetch_id, range_from, page_no) whose quarantined pages were
+    never followed by a valid one, with the request's bounds, how many
+    answers failed and the reason of the latest failure.
+    """
+    bad = quarantined_pages(pages).where(~F.col("retried"))
+    bounds = pages.select("page_id", "range_to", "fetched_at")
+    rows = bad.join(bounds, "page_id")
+    return rows.groupBy("fetch_id", "range_from", "page_no").agg(
+        F.min("account_id").alias("account_id"),
+        F.max_by("range_to", F.struct("fetched_at", "page_id")).alias("range_to"),
+        F.count(F.lit(1)).alias("failures"),
+        F.max_by("reason", F.struct("fetched_at", "page_id")).alias("last_reason"),
+    ).select("account_id", "fetch_id", "range_from", "range_to", "page_no", "failures", "last_reason")
