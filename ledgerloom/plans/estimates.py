@@ -40,7 +40,7 @@ def approx_top_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.top_merchants_overall(ledger_rows(spark, source_dir))
 
 
-def _decided_population(spark: SparkSession, source_dir: str) -> DataFrame:
+def decided_population(spark: SparkSession, source_dir: str) -> DataFrame:
     """Effective decisions naming a loaded transaction, under their canonical category."""
     decisions = read_table(spark, source_dir, "review_decisions")
     raw_pairs = read_table(spark, source_dir, "raw_transactions") \
@@ -51,14 +51,14 @@ def _decided_population(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_audit_sample(spark: SparkSession, source_dir: str, k: int = AUDIT_PER_CATEGORY,
                         seed: int | None = None) -> DataFrame:
     """Up to ``k`` random decided transactions per canonical category."""
-    population = _decided_population(spark, source_dir).select(
+    population = decided_population(spark, source_dir).select(
         F.col("canonical").alias("category"), "account_id", "trn_id", "comment")
     return estimates.audit_sample(population, k, seed)
 
 
-def _labelled(spark: SparkSession, source_dir: str) -> DataFrame:
+def labelled_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger transactions with a decision in force, labelled by canonical category."""
-    decided = _decided_population(spark, source_dir).select(
+    decided = decided_population(spark, source_dir).select(
         "account_id", F.col("trn_id").alias("id"), F.col("canonical").alias("label"))
     ledger = ledger_rows(spark, source_dir).select("account_id", "id", "time", "originalMcc")
     return suggest.features(ledger.join(decided, ["account_id", "id"]))
@@ -89,7 +89,7 @@ def category_suggestion(spark: SparkSession, source_dir: str) -> DataFrame:
     beside it.
     """
     warehouse = Warehouse.fresh(spark, "category-suggestion")
-    labelled = _labelled(spark, source_dir)
+    labelled = labelled_transactions(spark, source_dir)
     cutoff = labelled.agg(F.max("time").alias("trained_through"))
     model = suggest.fit(labelled)
     warehouse.write(model.join(cutoff, how="inner"), "suggestion_model")

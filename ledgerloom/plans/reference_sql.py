@@ -87,10 +87,6 @@ ledger AS (
 
 _MERCHANT = r"""lower(regexp_replace(regexp_replace(description, '\s+', ' ', 'g'), '^ | $', '', 'g'))"""
 
-_STAGING_COLUMNS = ("account_id, trn_id, trn_unix, ts, bank_description, mcc, mcc_group_description, "
-                    "mcc_short_description, category, comment, handle_marker, amount, "
-                    "cashback_amount, rest_balance")
-
 CATEGORISED_STAGING_SQL = f"WITH {_RULES}, {_staging('en')} SELECT * FROM staging"
 
 CATEGORISED_STAGING_UK_SQL = f"WITH {_RULES}, {_staging('uk')} SELECT * FROM staging"

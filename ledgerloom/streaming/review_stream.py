@@ -14,7 +14,6 @@ from ledgerloom.operators.review import queue_notices
 from ledgerloom.plans.staging import STAGING_TABLE, create_staging, refreshed_warehouse
 from ledgerloom.schemas import STAGING
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.common import run_until_caught_up, table_stream
 
 
