@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions.expressions import format_month
+from ledgerloom.functions.expressions import format_month, utc_timestamp_ntz
 from ledgerloom.operators.enrich import dimensions_checked, enrich_transactions, rule_change_impact
 from ledgerloom.operators.incremental import newer_than_staged, staging_high_water
 from ledgerloom.operators.review import apply_decisions, effective_decisions
@@ -126,7 +126,7 @@ def staging_backfill(raw: DataFrame, warehouse: Warehouse, lang: str = "en") ->
     month list comes from one aggregate and holds one entry per calendar
     month.  Returns (month, rows appended) per month.
     """
-    month = F.substring(F.timestamp_seconds("time").cast("string"), 1, 7)
+    month = format_month(utc_timestamp_ntz("time"))
     months = [r.month for r in raw.select(month.alias("month")).distinct()
               .orderBy("month").collect() if r.month is not None]
     dictionary = stored_dictionary(warehouse, lang)
