@@ -31,6 +31,11 @@ def update_requests_apply(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def update_request_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per edit request: applied or rejected (and why), and rows changed."""
-    _, report = run_update_requests(spark, source_dir, Warehouse.fresh(spark, "update-requests"))
-    return report
+    """Per edit request: applied or rejected (and why), and rows changed.
+
+    Counts the rows each request matched while applying all of them, without
+    storing the edited table.
+    """
+    requests = read_table(spark, source_dir, "update_requests")
+    applied = apply_requests(staging_rows(spark, source_dir), requests)
+    return request_report(requests, matched_counts(applied))
