@@ -99,3 +99,21 @@ def test_requests_apply_in_order_like_one_by_one(spark):
         report = {r.request_id: (r.accepted, r.reason, r.matched)
                   for r in request_report(requests, matched_counts(applied)).collect()}
         assert report == want_report
+
+
+def test_stored_requests_match_a_one_by_one_replay(spark, sf001):
+    from ledgerloom.plans.staging import staging_rows
+    from ledgerloom.plans.updates import update_request_validation, update_requests_apply
+    from ledgerloom.sources.tables import read_table
+    staged = staging_rows(spark, sf001)
+    names = staged.columns
+    base = [r.asDict() for r in staged.collect()]
+    requests = [(r.request_id, r.received_at, [(e.name, e.value) for e in r.set_values],
+                 [(e.name, e.value) for e in r.where_values])
+                for r in read_table(spark, sf001, "update_requests").collect()]
+    want_rows, want_report = brute_force(base, requests)
+    got_report = {r.request_id: (r.accepted, r.reason, r.matched)
+                  for r in update_request_validation(spark, sf001).collect()}
+    assert got_report == want_report
+    got_rows = sorted(tuple(r[n] for n in names) for r in update_requests_apply(spark, sf001).collect())
+    assert got_rows == sorted(tuple(r[n] for n in names) for r in want_rows)
