@@ -9,7 +9,7 @@ from ledgerloom.functions.expressions import (
     DEFAULT_CATEGORY, DEFAULT_COMMENT, DEFAULT_HANDLE_MARKER,
     local_timestamp, mcc_as_text, minor_to_major,
 )
-from ledgerloom.operators.sizing import MAX_BROADCAST_ROWS, bounded_broadcast
+from ledgerloom.operators.sizing import MAX_BROADCAST_ROWS, bounded_broadcast, proven_small
 
 
 def join_dictionary(raw: DataFrame, dictionary: DataFrame, checked: bool = False) -> DataFrame:
@@ -70,8 +70,7 @@ def enrich_transactions(raw: DataFrame, dictionary: DataFrame, rules: DataFrame,
 
 def dimensions_checked(dictionary: DataFrame, rules: DataFrame) -> bool:
     """Whether both dimensions are within the broadcast bound (two small counts)."""
-    return (dictionary.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-            and rules.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS)
+    return (proven_small(dictionary, MAX_BROADCAST_ROWS) and proven_small(rules, MAX_BROADCAST_ROWS))
 
 
 def rule_change_impact(raw: DataFrame, dictionary: DataFrame, rules: DataFrame,
