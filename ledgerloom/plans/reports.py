@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import dictionary_checks, ledger, reports
 from ledgerloom.plans.staging import current_staging
 from ledgerloom.sources.dictionary import dictionary_for, valid_rules
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.workspace import path_exists
 
 # The moment of the last statement fetch: 2025-01-01 00:00 UTC.
 REPORT_AS_OF = 1735689600
@@ -18,16 +19,27 @@ STALE_HOLD_AGE = 7 * 86_400
 LARGE_AMOUNT = 1_000_000
 
 
+LEDGER_TABLE = "ledger"
+
+
 def ledger_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ledger: the raw table with each account's transaction once."""
+    """The ledger: the raw table with each account's transaction once.
+
+    When the tables folder holds a stored ledger (written by
+    :func:`raw_compaction` after the last load), reports read it instead of
+    compacting raw again, which would shuffle all of raw for every report.
+    """
+    if path_exists(spark, table_path(source_dir, LEDGER_TABLE)):
+        return read_table(spark, source_dir, LEDGER_TABLE)
     return ledger.compact_ledger(read_table(spark, source_dir, "raw_transactions"))
 
 
 def raw_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite raw with each transaction once (settled version first) to a new location."""
     warehouse = Warehouse.fresh(spark, "raw-compaction")
-    warehouse.write(ledger_rows(spark, source_dir), "ledger")
-    return warehouse.read("ledger")
+    raw = read_table(spark, source_dir, "raw_transactions")
+    warehouse.write(ledger.compact_ledger(raw), f"{LEDGER_TABLE}.parquet")
+    return warehouse.read(f"{LEDGER_TABLE}.parquet")
 
 
 def duplicate_transactions_report(spark: SparkSession, source_dir: str) -> DataFrame:
