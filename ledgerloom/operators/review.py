@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import (
-    format_minute, label_key, nulls_last_key, review_notice, trimmed_label,
+    format_minute, format_month, label_key, nulls_last_key, review_notice, trimmed_label,
+    utc_timestamp_ntz,
 )
 from ledgerloom.operators.ordering import first_in_order, number_in_order, time_bucket
 
@@ -200,3 +201,25 @@ def queue_notices(staging: DataFrame, decisions: DataFrame) -> DataFrame:
     shown = review_projection(waiting, "account_id")
     return shown.withColumn("notice", review_notice(
         "dt", "amount", "bank_description", "mcc_group_description", "mcc_short_description"))
+
+
+def review_throughput(decisions: DataFrame, raw: DataFrame) -> DataFrame:
+    """Reviewer activity per UTC month of ``decided_at``.
+
+    Repeated deliveries of a decision count once.  ``decisions`` counts
+    decision rows, ``transactions`` the distinct (account_id, trn_id) decided,
+    ``revisions`` decisions that replace an earlier one (seq above the pair's
+    lowest), and ``orphans`` decisions naming no loaded transaction.
+    """
+    distinct = decisions.select(*PAIR, "seq", "decided_at").dropDuplicates(["account_id", "trn_id", "seq"])
+    first = distinct.groupBy(*PAIR).agg(F.min("seq").alias("_first_seq"))
+    loaded = raw.select("account_id", F.col("id").alias("trn_id")).dropDuplicates() \
+        .withColumn("_loaded", F.lit(True))
+    rows = distinct.join(first, PAIR).join(loaded, PAIR, "left")
+    month = format_month(utc_timestamp_ntz(F.unix_seconds("decided_at")))
+    return rows.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("decisions"),
+        F.count_distinct(*PAIR).alias("transactions"),
+        F.count(F.when(F.col("seq") > F.col("_first_seq"), F.lit(1))).alias("revisions"),
+        F.count(F.when(F.col("_loaded").isNull(), F.lit(1))).alias("orphans"),
+    )

@@ -517,3 +517,16 @@ SELECT any_value(account_id) AS account_id, fetch_id, range_from,
        arg_max(range_to, (fetched_at, page_id)) AS range_to, page_no, count(*) AS failures,
        arg_max(reason, (fetched_at, page_id)) AS last_reason
 FROM open GROUP BY fetch_id, range_from, page_no"""
+
+REVIEW_THROUGHPUT_SQL = """
+WITH d AS (SELECT DISTINCT ON (account_id, trn_id, seq) account_id, trn_id, seq, decided_at
+           FROM review_decisions),
+f AS (SELECT account_id, trn_id, min(seq) AS first_seq FROM d GROUP BY ALL),
+r AS (SELECT DISTINCT account_id, id AS trn_id FROM raw_transactions)
+SELECT strftime(d.decided_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS decisions,
+       count(DISTINCT (d.account_id, d.trn_id)) AS transactions,
+       count(*) FILTER (WHERE d.seq > f.first_seq) AS revisions,
+       count(*) FILTER (WHERE r.trn_id IS NULL) AS orphans
+FROM d JOIN f USING (account_id, trn_id)
+LEFT JOIN r ON r.account_id = d.account_id AND r.trn_id = d.trn_id
+GROUP BY 1"""

@@ -58,3 +58,9 @@ def orphan_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_label_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every category spelling mapped to its canonical spelling."""
     return review.label_cleanup(read_table(spark, source_dir, "review_decisions"))
+
+
+def review_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviewer activity per month: decisions, transactions, revisions, orphans."""
+    return review.review_throughput(read_table(spark, source_dir, "review_decisions"),
+                                    read_table(spark, source_dir, "raw_transactions"))
