@@ -80,7 +80,8 @@ def ingest_pages(pages: DataFrame, raw: BatchedTable, cursor_log: BatchedTable,
     written["page_quarantine"] = warehouse.write(
         quarantined_pages(pages), f"page_quarantine/batch-{batch_id:08d}")
     extra = extra_item_fields(pages)
-    combined = combined_transactions(pages, extra)
+    # Parsed once, then used by the load-size check and the new-row filter.
+    combined = combined_transactions(pages, extra).persist()
     if stored is None:
         stored = current_cursors(cursor_log.read(exclude_batch=batch_id)) \
             .select("account_id", "cursor")
@@ -91,6 +92,7 @@ def ingest_pages(pages: DataFrame, raw: BatchedTable, cursor_log: BatchedTable,
         written["raw_transactions"] = raw.append(fresh, batch_id)
     finally:
         fresh.unpersist()
+        combined.unpersist()
         pages.unpersist()
     appended = raw.spark.read.parquet(raw.batch_path(batch_id))
     old = current_cursors(cursor_log.read(exclude_batch=batch_id)).select("account_id", "cursor")
