@@ -47,6 +47,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     table stored as a few large row groups would put all its rows into a few
     tasks; it is then dealt round-robin over ``min_partitions`` partitions
     (default: the session's parallelism) before the costly work.
+
+    Call it on scans: asking a plan with shuffles for its partition count
+    would run those shuffles early under adaptive execution.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

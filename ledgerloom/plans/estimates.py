@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import estimates, suggest
+from ledgerloom.operators.sizing import spread
 from ledgerloom.operators.reports import decided_category
 from ledgerloom.operators.review import canonical_decisions, pending
 from ledgerloom.plans.reports import ledger_rows
@@ -32,7 +33,8 @@ def approx_spend_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many different merchants each account pays, estimated."""
-    return estimates.distinct_merchants(read_table(spark, source_dir, "raw_transactions"))
+    # Merchant keys are regular-expression work over long texts: spread the scan.
+    return estimates.distinct_merchants(spread(read_table(spark, source_dir, "raw_transactions")))
 
 
 def approx_top_merchants(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import dictionary_checks, ledger, reports
+from ledgerloom.operators.sizing import spread
 from ledgerloom.plans.staging import current_staging
 from ledgerloom.sources.dictionary import dictionary_for, valid_rules
 from ledgerloom.sources.tables import read_table, table_path
@@ -76,7 +77,8 @@ def top_merchants_per_account(spark: SparkSession, source_dir: str) -> DataFrame
 
 def merchant_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merchants written in several spellings."""
-    return reports.merchant_variants(read_table(spark, source_dir, "raw_transactions"))
+    # Merchant keys are regular-expression work over long texts: spread the scan.
+    return reports.merchant_variants(spread(read_table(spark, source_dir, "raw_transactions")))
 
 
 def rolling_30d_spend(spark: SparkSession, source_dir: str) -> DataFrame:
