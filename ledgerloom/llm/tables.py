@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.sizing import bounded_broadcast
-from ledgerloom.workspace import shared_folder
+from ledgerloom.workspace import run_folder
 
 # Bytes of text that a task turns into word arrays at once.
 SLICE_BYTES = 1 << 20
@@ -18,12 +18,14 @@ SLICE_ROWS = 4096
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the cluster's shared checkpoint folder.
+    """Compute ``df`` once and read it back from a table in the cluster's shared folder.
 
-    Later steps read the kept rows, also after an executor is lost.
+    Later steps read the stored rows, also after an executor is lost, and plan from
+    them alone.  The table stays below ``spark.checkpoint.dir`` until that is cleared.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    path = run_folder(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
