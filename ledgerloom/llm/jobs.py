@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import mixing, near_duplicates, tokenizer
+from ledgerloom.llm import fingerprints, mixing, near_duplicates, repeats, tokenizer
 from ledgerloom.llm.tables import settled
 from ledgerloom.sources.tables import read_table
 
@@ -37,3 +37,15 @@ def tokenized_documents(spark: SparkSession, sf_dir: str,
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near duplicates and whether it is the one to keep."""
     return near_duplicates.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document earlier documents already say, and a digest of the rest."""
+    kept = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of all documents and how near they are to an edited and the next text."""
+    return fingerprints.fingerprint_documents(read_table(spark, sf_dir, "documents"))

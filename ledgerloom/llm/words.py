@@ -153,3 +153,11 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     new[1:] = keys[1:] != keys[:-1]
     keys = keys[new]
     return (keys >> np.uint64(SHINGLE_BITS)).astype(np.int64), keys & np.uint64((1 << SHINGLE_BITS) - 1)
+
+
+def word_group_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hash of each group of consecutive words; ``first`` has the groups' first positions."""
+    if not len(first):
+        return np.empty(0, np.uint64)
+    place = np.arange(len(hashes)) - np.repeat(first, np.diff(first, append=len(hashes)))
+    return mix64(np.add.reduceat(mix64(hashes + place.astype(np.uint64) * _BASE), first))
