@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import fingerprints, mixing, near_duplicates, repeats, tokenizer
+from ledgerloom.llm import fingerprints, mixing, near_duplicates, pages, repeats, tokenizer, warc
 from ledgerloom.llm.tables import settled
 from ledgerloom.sources.tables import read_table
 
@@ -49,3 +49,15 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of all documents and how near they are to an edited and the next text."""
     return fingerprints.fingerprint_documents(read_table(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = pages.extract_main_text(read_table(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What web archives hold of every page, after writing all pages and reading them back."""
+    records = warc.archive_round_trip(read_table(spark, sf_dir, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
