@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import fingerprints, mixing, near_duplicates, pages, repeats, tokenizer, warc
+from ledgerloom.llm import (
+    fingerprints, mixing, near_duplicates, neighbours, pages, quality, repeats, tokenizer, warc,
+)
 from ledgerloom.llm.tables import settled
 from ledgerloom.sources.tables import read_table
 
@@ -61,3 +63,16 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What web archives hold of every page, after writing all pages and reading them back."""
     records = warc.archive_round_trip(read_table(spark, sf_dir, "pages"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document and whether it is good enough to keep."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = quality.score_quality(docs.select("doc_id", "text"), quality.fit_quality(docs))
+    return scored.select("doc_id", "quality", (F.col("quality") >= quality.KEEP_FROM).alias("kept"))
+
+
+def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, sf_dir, "embeddings"),
+                                         F.col("vec_id") % 20 == 0)
