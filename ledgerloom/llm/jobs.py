@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
-    fingerprints, mixing, near_duplicates, neighbours, pages, quality, repeats, tokenizer, warc,
+    fingerprints, mixing, near_duplicates, neighbours, pages, personal_data, quality, repeats,
+    tokenizer, warc,
 )
 from ledgerloom.llm.tables import settled
 from ledgerloom.sources.tables import read_table
@@ -76,3 +77,23 @@ def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest_neighbours(read_table(spark, sf_dir, "embeddings"),
                                          F.col("vec_id") % 20 == 0)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts, a digest of exact finds, all spans."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = docs.select("doc_id", personal_data.personal_spans(
+        F.col("text"), personal_data.fit_personal_data(docs)).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long")
+
+    exact = F.filter("found", lambda s: s["exact"])
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(exact).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

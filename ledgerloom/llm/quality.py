@@ -126,22 +126,23 @@ def fit_labellers(votes: np.ndarray, weights: np.ndarray, rounds: int = 100) ->
     return good, accuracy
 
 
-def fit_scorer(features: np.ndarray, good: np.ndarray, steps: int = 400) -> np.ndarray:
+def fit_scorer(features: np.ndarray, good: np.ndarray, steps: int = 250) -> np.ndarray:
     """Weights of a logistic model, the last one constant, by gradient steps with momentum.
 
     Features are shares of a text's words; both classes count alike.
     """
     x = np.hstack([features, np.ones((len(features), 1), np.float32)])
     balance = np.where(good > 0.5, 0.5 / max(good.mean(), 1e-3), 0.5 / max(1 - good.mean(), 1e-3))
-    weights = np.zeros(x.shape[1])
+    good, balance = good.astype(np.float32), balance.astype(np.float32)
+    weights = np.zeros(x.shape[1], np.float32)
     slope, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         error = (1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - good) * balance
-        gradient = x.T @ error / len(x) + 1e-5 * weights
+        gradient = error @ x / np.float32(len(x)) + np.float32(1e-5) * weights
         slope = 0.9 * slope + 0.1 * gradient
         scale = 0.99 * scale + 0.01 * gradient ** 2
-        weights -= 0.3 * (slope / (1 - 0.9 ** step)) / (np.sqrt(scale / (1 - 0.99 ** step)) + 1e-8)
-    return weights
+        weights -= np.float32(0.3) * (slope / (1 - 0.9 ** step)) / (np.sqrt(scale / (1 - 0.99 ** step)) + np.float32(1e-8))
+    return weights.astype(np.float64)
 
 
 def _features(numbers: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> np.ndarray:
