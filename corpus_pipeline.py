@@ -48,9 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Packed token ids of every document."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    return tokenizer.tokenize_documents(docs, rank_file).select("doc_id", "token_ids")
+    return tokenizer.encode_documents(docs, rank_file)
 
 
 STAGES = [

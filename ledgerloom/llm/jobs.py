@@ -30,11 +30,10 @@ def tokenized_documents(spark: SparkSession, sf_dir: str,
                         tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    tokens = tokenizer.tokenize_documents(read_table(spark, sf_dir, "documents"), rank_file)
-    return tokens.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        tokenizer.ids_sha256(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    tokens = tokenizer.encode_documents(read_table(spark, sf_dir, "documents"), rank_file)
+    return tokenizer.decode_documents(tokens, rank_file).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # How a text is split before merging; it belongs to the rank files.
@@ -27,6 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Characters per part of a long text.
 PART_CHARS = 100_000
 
+# Bytes that a task converts before it passes them on.
+SLICE_BYTES = 4 << 20
+
 # No match of the split pattern runs from a visible character into white space.
 _SAFE_CUT = re.compile(r"(?<=\S)[ \t\r\n]")
 
@@ -61,64 +63,43 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
-class ByteBpe:
-    """Columns that encode texts and decode ids with one rank file."""
-
-    def __init__(self, spark: SparkSession, rank_file: str):
-        with open(rank_file, "rb") as lines:
-            self._ranks = spark.sparkContext.broadcast(lines.read())
-
-    def encode(self, text: Column) -> Column:
-        """``array<int>`` of token ids; a null or empty text has no ids."""
-        ranks = self._ranks
-
-        @F.arrow_udf("array<int>")
-        def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = load_encoding(ranks.value)
-            for texts in batches:
-                rows = [encode_text(encoding, t.as_py() or "") for t in texts]
-                ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-                values = np.concatenate(rows) if rows else np.empty(0, np.uint32)
-                yield pa.ListArray.from_arrays(ends, values.astype(np.int32))
-
-        return ids(text)
-
-    def decode(self, ids: Column) -> Column:
-        """``binary`` of the tokens' raw bytes; null ids give no bytes."""
-        ranks = self._ranks
-
-        @F.arrow_udf("binary")
-        def raw(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = load_encoding(ranks.value)
-            for rows in batches:
-                yield pa.array([encoding.decode_bytes(_numbers(row).tolist()) for row in rows],
-                               pa.binary())
-
-        return raw(ids)
-
-
-def _numbers(row: pa.ListScalar) -> np.ndarray:
-    return row.values.to_numpy() if row.is_valid else np.empty(0, np.int32)
-
-
-def ids_sha256(ids: Column) -> Column:
-    """Lowercase hex SHA-256 of ids written as little-endian unsigned 32-bit integers."""
+def _map_slices(df: DataFrame, column: str, rank_file: str, schema: str, result: str,
+                convert: Callable[[tiktoken.Encoding, object], bytes]) -> DataFrame:
+    """Replace ``column`` of (doc_id, column) by ``result``, passing on a few megabytes at a time."""
+    with open(rank_file, "rb") as lines:
+        ranks = df.sparkSession.sparkContext.broadcast(lines.read())
 
-    @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
-            yield pa.array([sha256(_numbers(row).astype("<u4").tobytes()).hexdigest()
-                            for row in rows], pa.string())
+    def convert_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = load_encoding(ranks.value)
+        for batch in batches:
+            start, size, done = 0, 0, []
+            for row, value in enumerate(batch.column(column), 1):
+                done.append(convert(encoding, value.as_py()))
+                size += len(done[-1])
+                if size > SLICE_BYTES or row == batch.num_rows:
+                    yield batch.slice(start, row - start).append_column(result, pa.array(done, pa.binary()))
+                    start, size, done = row, 0, []
 
-    return digest(ids)
+    return df.mapInArrow(convert_rows, schema)
 
 
-def tokenize_documents(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Return ``doc_id`` with the whole text's ``token_ids`` and the bytes they decode to.
+def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
+    """Return (doc_id, token_ids) for every row of ``docs``.
 
-    Other columns are dropped.  Repeated rows stay repeated, a null or empty text
-    has an empty id list and empty bytes, and an empty table gives an empty table.
+    ``token_ids`` packs the ids of the whole text as little-endian unsigned 32-bit
+    integers, the form that training readers map into memory.  A null or empty text has
+    none, repeated rows stay repeated, and other columns are dropped.
     """
-    bpe = ByteBpe(docs.sparkSession, rank_file)
-    encoded = docs.select("doc_id", bpe.encode(F.col("text")).alias("token_ids"))
-    return encoded.withColumn("decoded", bpe.decode(F.col("token_ids")))
+    encoded = _map_slices(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "text", rank_file,
+        "doc_id long, text string, token_ids binary", "token_ids",
+        lambda encoding, text: encode_text(encoding, text or "").astype("<u4").tobytes())
+    return encoded.select("doc_id", "token_ids")
+
+
+def decode_documents(tokens: DataFrame, rank_file: str) -> DataFrame:
+    """Add ``decoded``, the tokens' raw bytes, to (doc_id, token_ids); null ids give no bytes."""
+    return _map_slices(
+        tokens.select("doc_id", "token_ids"), "token_ids", rank_file,
+        "doc_id long, token_ids binary, decoded binary", "decoded",
+        lambda encoding, ids: encoding.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist()))
