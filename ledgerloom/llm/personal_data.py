@@ -19,8 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tables import bounded_sample
+
 KINDS = ("email", "ip", "card", "phone")
+# Documents, at most, that the field is fitted to, and their length; all documents are searched.
 TRAINING_DOCUMENTS = 3000
+TRAINING_CHARS = 20_000
 SURE = 0.95
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -234,10 +238,9 @@ def find_spans(texts: list[str], field: Field) -> list[list[tuple[int, int, int,
 
 def fit_personal_data(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Field:
     """Fit the field to at most ``training_documents`` documents with a digit or an at sign."""
-    marked = docs.where(F.col("text").rlike("[0-9@]"))
-    sample = marked.select("text", F.xxhash64("doc_id").alias("draw"), F.length("text").alias("n")).where(
-        "n <= 20000").orderBy("draw", "n").limit(training_documents)
-    return fit_field([row.text for row in sample.select("text").collect()])
+    marked = docs.select("doc_id", "text").where(
+        F.col("text").rlike("[0-9@]") & (F.length("text") <= TRAINING_CHARS))
+    return fit_field([row.text for row in bounded_sample(marked, "doc_id", training_documents).collect()])
 
 
 def personal_spans(text: Column, field: Field) -> Column:

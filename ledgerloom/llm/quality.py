@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import text_slices
+from ledgerloom.llm.tables import bounded_sample, text_slices
 from ledgerloom.llm.words import hash_words, mix64, sequence_hashes, within
 
 # Documents, at most, whose posteriors train the scorer; all documents vote and are scored.
@@ -180,9 +180,7 @@ def fit_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> np.ndarr
     codes = patterns["votes"].to_numpy()
     good, _ = fit_labellers(codes[:, None] // 3 ** np.arange(LABELLERS) % 3,
                             patterns["n"].to_numpy(float))
-    chosen = docs.select(F.xxhash64("doc_id").alias("draw"), "doc_id").orderBy("draw").limit(training_rows)
-    last = chosen.agg(F.max("draw")).first()[0]
-    sample = docs.where(F.xxhash64("doc_id") <= last).select("text").limit(training_rows).mapInArrow(
+    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", training_rows).mapInArrow(
         describe, "votes long, features binary").toPandas()
     x = np.stack([np.frombuffer(f, np.float16) for f in sample["features"]]).astype(np.float32)
     belief = good[np.searchsorted(codes, sample["votes"].to_numpy())]

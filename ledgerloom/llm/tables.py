@@ -70,3 +70,13 @@ def join_split(left: DataFrame, right: DataFrame, key: str, spread_by: str,
     copied = right.join(hot, key, "left").withColumn(
         "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1)))
     return dealt.drop("_parts").join(copied.drop("_parts"), [key, "_part"], how).drop("_part")
+
+
+def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``df``, spread evenly by the hash of ``key``.
+
+    Only rows below a hash limit leave their tasks, so no task sends more than its share.
+    """
+    share = min(1.0, 0.97 * rows / max(df.count(), 1))
+    limit = min(int(share * (1 << 64)) - (1 << 63), (1 << 63) - 1)
+    return df.where(F.coalesce(F.xxhash64(key), F.lit(0)) <= F.lit(limit).cast("long")).limit(rows)
