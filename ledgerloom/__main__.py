@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", nargs="?")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     known = jobs()

@@ -71,6 +71,14 @@ def pending(current: DataFrame) -> DataFrame:
     return current.where(F.col("handle_marker") == F.lit(True))
 
 
+def awaiting_review(staging: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Staging rows flagged for review that no decision names.
+
+    A decision only ever clears the flag, so flagged rows are picked before the join.
+    """
+    return pending(staging).join(decisions.select(*PAIR), PAIR, "left_anti")
+
+
 def review_projection(df: DataFrame, *extra: str) -> DataFrame:
     """The reviewer's columns: id, minute-precision time, amount and descriptions."""
     return df.select(*extra, "trn_id", format_minute("ts").alias("dt"), "amount",

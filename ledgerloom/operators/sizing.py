@@ -11,28 +11,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-# Proven row bounds of file-backed plans: (plan hash, input files, bound) -> within.
-# Every write creates new file names, so a changed input never reuses a proof.
-_PROVEN: dict[tuple, bool] = {}
-
-
 def proven_small(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, remembered for file-backed plans."""
-    files = tuple(sorted(df.inputFiles()))
-    key = (df.semanticHash(), files, max_rows) if files else None
-    if key is not None and key in _PROVEN:
-        return _PROVEN[key]
-    within = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _PROVEN[key] = within
-    return within
+    """Whether ``df`` has at most ``max_rows`` rows, counted anew each time."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, once per plan over the
-    same input files.  A larger side is returned unmarked, and the planner
+    The check counts at most ``max_rows + 1`` rows.  A larger side is returned unmarked, and the planner
     falls back to a shuffled join.
     """
     if proven_small(df, max_rows):

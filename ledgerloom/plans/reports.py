@@ -8,9 +8,8 @@ from ledgerloom.operators import dictionary_checks, ledger, reports
 from ledgerloom.operators.sizing import spread
 from ledgerloom.plans.staging import current_staging
 from ledgerloom.sources.dictionary import dictionary_for, valid_rules
-from ledgerloom.sources.tables import read_table, table_path
+from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.workspace import path_exists
 
 # The moment of the last statement fetch: 2025-01-01 00:00 UTC.
 REPORT_AS_OF = 1735689600
@@ -26,12 +25,8 @@ LEDGER_TABLE = "ledger"
 def ledger_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ledger: the raw table with each account's transaction once.
 
-    When the tables folder holds a stored ledger (written by
-    :func:`raw_compaction` after the last load), reports read it instead of
-    compacting raw again, which would shuffle all of raw for every report.
+    Reports always compact the raw table itself, so they never miss a later load.
     """
-    if path_exists(spark, table_path(source_dir, LEDGER_TABLE)):
-        return read_table(spark, source_dir, LEDGER_TABLE)
     return ledger.compact_ledger(read_table(spark, source_dir, "raw_transactions"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import review
-from ledgerloom.plans.staging import current_staging
+from ledgerloom.plans.staging import current_staging, pending_staging
 from ledgerloom.sources.tables import read_table
 
 
@@ -16,12 +16,12 @@ def review_decisions_apply(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def oldest_pending(spark: SparkSession, source_dir: str) -> DataFrame:
     """The next transaction for review: the oldest pending one of all accounts."""
-    return review.oldest_pending(current_staging(spark, source_dir))
+    return review.oldest_pending(pending_staging(spark, source_dir))
 
 
 def oldest_pending_per_account(spark: SparkSession, source_dir: str) -> DataFrame:
     """The head of every account's review queue."""
-    return review.oldest_pending_per_account(current_staging(spark, source_dir))
+    return review.oldest_pending_per_account(pending_staging(spark, source_dir))
 
 
 def categories_by_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def categories_by_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_queue_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every pending transaction with its place in its account's queue."""
-    return review.queue_positions(current_staging(spark, source_dir))
+    return review.queue_positions(pending_staging(spark, source_dir))
 
 
 def review_backlog_by_account(spark: SparkSession, source_dir: str) -> DataFrame:

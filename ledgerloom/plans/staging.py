@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ledgerloom.functions.expressions import format_month, utc_timestamp_ntz
 from ledgerloom.operators.enrich import dimensions_checked, enrich_transactions, rule_change_impact
 from ledgerloom.operators.incremental import newer_than_staged, staging_high_water
-from ledgerloom.operators.review import apply_decisions, effective_decisions
+from ledgerloom.operators.review import apply_decisions, awaiting_review, effective_decisions
 from ledgerloom.plans.dimensions import refresh_dimensions, stored_dictionary, stored_rules
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.schemas import STAGING
@@ -37,6 +37,12 @@ def current_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return apply_decisions(staging_rows(spark, source_dir), effective_decisions(decisions))
 
 
+def pending_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of the current staging table that still wait for review."""
+    return awaiting_review(staging_rows(spark, source_dir),
+                           read_table(spark, source_dir, "review_decisions"))
+
+
 def create_staging(raw: DataFrame, warehouse: Warehouse, lang: str = "en") -> int:
     """Write staging from all raw rows when the table does not exist yet.
 

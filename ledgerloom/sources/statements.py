@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ledgerloom.schemas import ITEM_FIELDS, STATEMENT_ITEM
 
 PAGE_KEYS = ["page_id", "account_id", "fetched_at"]
+PAGE_COLUMNS = [*PAGE_KEYS, "fetch_id", "range_from", "range_to", "page_no", "body", "item_pos", "batch"]
 
 
 def is_valid_body(body) -> F.Column:
@@ -22,13 +23,29 @@ def is_valid_body(body) -> F.Column:
 
 
 def item_schema(extra_fields: list[str] = ()) -> T.StructType:
-    """The declared item fields, plus further fields kept as text."""
-    known = set(ITEM_FIELDS)
+    """The declared item fields, plus further fields kept as text.
+
+    A further field whose name is taken, ignoring case, by a declared field or by a
+    column of the pages is stored as ``item_<name>``; its metadata keep the name it has
+    in the items.
+    """
     fields = list(STATEMENT_ITEM.fields)
-    fields += [T.StructField(f, T.StringType()) for f in extra_fields if f not in known]
+    taken = {name.lower() for name in [*ITEM_FIELDS, *PAGE_COLUMNS]}
+    for name in sorted(set(extra_fields) - set(ITEM_FIELDS)):
+        column = name
+        while column.lower() in taken:
+            column = f"item_{column}"
+        taken.add(column.lower())
+        fields.append(T.StructField(column, T.StringType(), metadata={"item_field": name}))
     return T.StructType(fields)
 
 
+def _objects(body) -> F.Column:
+    """The JSON text of each array element; elements that are no objects are NULL."""
+    return F.transform(F.from_json(body, "array<string>"),
+                       lambda item: F.when(F.ltrim(item).startswith("{"), item))
+
+
 def extra_item_fields(pages: DataFrame) -> list[str]:
     """Field names that items carry beyond the declared ones, sorted.
 
@@ -36,8 +53,8 @@ def extra_item_fields(pages: DataFrame) -> list[str]:
     the feed, never by the number of items.
     """
     valid = pages.where(is_valid_body(F.col("body")))
-    keys = valid.select(F.explode(F.from_json("body", "array<map<string,string>>")).alias("o")) \
-        .select(F.explode(F.map_keys("o")).alias("k")).distinct()
+    keys = valid.select(F.explode(_objects("body")).alias("o")) \
+        .select(F.explode(F.json_object_keys("o")).alias("k")).distinct()
     known = set(ITEM_FIELDS)
     return sorted(r.k for r in keys.collect() if r.k not in known)
 
@@ -47,13 +64,20 @@ def statement_items(pages: DataFrame, schema: T.StructType = STATEMENT_ITEM,
     """One row per object of every valid page, with its position in the body.
 
     Absent fields and JSON nulls are NULL; text is kept exactly.  Nothing is
-    de-duplicated here.
+    de-duplicated here.  Array elements that are no objects are left out, and each
+    object is parsed by itself, so one odd element costs no other.
     """
     valid = pages.where(is_valid_body(F.col("body")))
-    exploded = valid.select(*keep, F.posexplode(
-        F.from_json("body", T.ArrayType(schema))).alias("item_pos", "_item"))
-    return exploded.select(*keep, "item_pos",
-                           *[F.col(f"_item.{f.name}").alias(f.name) for f in schema.fields])
+    declared = T.StructType([f for f in schema.fields if not f.metadata])
+    further = [f for f in schema.fields if f.metadata]
+    objects = valid.select(*keep, F.posexplode(_objects("body")).alias("item_pos", "_text")) \
+        .where(F.col("_text").isNotNull())
+    parsed = objects.withColumn("_item", F.from_json("_text", declared))
+    if further:
+        parsed = parsed.withColumn("_further", F.from_json("_text", "map<string,string>"))
+    return parsed.select(
+        *keep, "item_pos", *[F.col("_item")[f.name].alias(f.name) for f in declared.fields],
+        *[F.col("_further")[f.metadata["item_field"]].alias(f.name) for f in further])
 
 
 def quarantined_pages(pages: DataFrame) -> DataFrame:

@@ -74,19 +74,3 @@ def test_suggestions_beat_the_code_baseline(spark, sf001):
     quality = estimates.suggestion_quality(estimates.labelled_transactions(spark, sf001), estimates.HOLDOUT_FROM).first()
     assert quality.rows > 0
     assert quality.model_accuracy >= quality.baseline_accuracy
-
-
-def test_reports_read_a_stored_ledger(spark, tiny):
-    import glob
-    import os
-    import shutil
-    import tempfile
-    from ledgerloom.plans.reports import account_monthly_summary, raw_compaction
-    folder = tempfile.mkdtemp(prefix="tables-")
-    for path in glob.glob(os.path.join(tiny, "*.parquet")):
-        shutil.copy(path, folder)
-    before = sorted(map(tuple, account_monthly_summary(spark, folder).collect()))
-    stored = raw_compaction(spark, folder)
-    stored.write.parquet(os.path.join(folder, "ledger.parquet"))
-    after = sorted(map(tuple, account_monthly_summary(spark, folder).collect()))
-    assert after == before

@@ -9,7 +9,9 @@ import pytest
 from ledgerloom.operators.pages import page_chains
 from ledgerloom.plans.ingest import combined_transactions, ingest_pages
 from ledgerloom.sources.raw_table import BatchedTable, SchemaConflict
-from ledgerloom.sources.statements import quarantined_pages
+from ledgerloom.sources.statements import (
+    extra_item_fields, item_schema, quarantined_pages, statement_items,
+)
 from ledgerloom.sources.warehouse import Warehouse
 from tests.rows import raw_rows
 
@@ -108,3 +110,22 @@ def test_page_chains(spark):
            for r in page_chains(spark.createDataFrame(rows, PAGES_DDL), size).collect()}
     assert got == {1: (2, True, None), 2: (1, False, 1), 3: (1, False, 1), 4: (0, False, 0),
                    5: (1, True, None)}
+
+
+def test_odd_elements_cost_no_other_item(spark):
+    # Bodies made up for this test: arrays that hold more than objects.
+    pages = spark.createDataFrame(
+        [(1, "a", '[{"id": "x", "time": 5}, 5, null]'), (2, "a", '["t", {"id": "y"}]')],
+        "page_id long, account_id string, body string")
+    assert sorted((r.page_id, r.item_pos, r.id) for r in statement_items(pages).collect()) == [
+        (1, 0, "x"), (2, 1, "y")]
+
+
+def test_item_fields_with_taken_names_are_renamed(spark):
+    pages = spark.createDataFrame(
+        [(1, "a", '[{"id": "x", "account_id": "other", "Amount": "7", "amount": 3, "note": "n"}]')],
+        "page_id long, account_id string, body string")
+    schema = item_schema(extra_item_fields(pages))
+    row = statement_items(pages, schema).first()
+    assert (row.account_id, row.item_account_id, row.item_Amount, row.amount, row.note) == (
+        "a", "other", "7", 3, "n")
