@@ -13,13 +13,15 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ledgerloom.plans import dimensions, estimates, ingest, reports, review, staging, updates
+from ledgerloom.plans import (
+    dimensions, estimates, ingest, loads, repair, reports, review, rules, staging, updates,
+)
 from ledgerloom.session import build_session
 from ledgerloom.streaming import (
     decisions_stream, ingest_stream, review_stream, spend_stream, staging_stream,
 )
 
-_MODULES = [ingest, dimensions, staging, review, updates, reports, estimates,
+_MODULES = [ingest, dimensions, staging, review, updates, reports, estimates, loads, repair, rules,
             ingest_stream, staging_stream, review_stream, decisions_stream, spend_stream]
 
 

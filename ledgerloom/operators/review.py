@@ -10,6 +10,7 @@ from ledgerloom.functions.expressions import (
     utc_timestamp_ntz,
 )
 from ledgerloom.operators.ordering import first_in_order, number_in_order, time_bucket
+from ledgerloom.operators.sizing import bounded_broadcast
 
 PAIR = ["account_id", "trn_id"]
 
@@ -199,7 +200,7 @@ def label_cleanup(decisions: DataFrame) -> DataFrame:
 def canonical_decisions(decisions: DataFrame) -> DataFrame:
     """Effective decisions with their category mapped to its canonical spelling."""
     mapping = label_cleanup(decisions).select(F.col("label").alias("category"), "canonical")
-    return effective_decisions(decisions).join(mapping, "category", "left")
+    return effective_decisions(decisions).join(bounded_broadcast(mapping), "category", "left")
 
 
 def queue_notices(staging: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -25,11 +25,16 @@ def refresh_dimensions(codes: DataFrame, rule_cells: DataFrame, warehouse: Wareh
     written = {}
     for lang, table in DICTIONARY_TABLES.items():
         written[table] = warehouse.write(dictionary_for(codes, lang), table)
-    written[RULES_TABLE] = warehouse.write(valid_rules(rule_cells), RULES_TABLE)
-    warehouse.write(rejected_rules(rule_cells), RULES_QUARANTINE)
+    written[RULES_TABLE] = refresh_rules(rule_cells, warehouse)
     return written
 
 
+def refresh_rules(rule_cells: DataFrame, warehouse: Warehouse) -> int:
+    """Replace the stored rules, setting aside rows that do not parse; return rules written."""
+    warehouse.write(rejected_rules(rule_cells), RULES_QUARANTINE)
+    return warehouse.write(valid_rules(rule_cells), RULES_TABLE)
+
+
 def stored_dictionary(warehouse: Warehouse, lang: str = "en") -> DataFrame:
     return warehouse.read(DICTIONARY_TABLES[lang])
 

@@ -13,20 +13,24 @@ def _trim(x: str) -> str:
     return _TRIM.format(x=x)
 
 
-_RULES = f"""
-rules AS (
+def _rules(name: str, table: str) -> str:
+    return f"""
+{name} AS (
   SELECT TRY_CAST({_trim('mcc')} AS BIGINT) AS mcc,
          NULLIF(category, '') AS category,
          NULLIF(comment, '') AS comment,
          CASE lower({_trim("coalesce(handle_marker, '')")})
            WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END AS handle_marker
-  FROM mcc_rules
+  FROM {table}
   WHERE regexp_full_match({_trim('mcc')}, '[0-9]+')
     AND TRY_CAST({_trim('mcc')} AS BIGINT) IS NOT NULL
     AND lower({_trim("coalesce(handle_marker, '')")}) IN ('true', 'false', '')
 )"""
 
 
+_RULES = _rules("rules", "mcc_rules")
+
+
 def _staging(lang: str, raw: str = "raw_transactions") -> str:
     return f"""
 dict AS (
@@ -530,3 +534,37 @@ SELECT strftime(d.decided_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS
 FROM d JOIN f USING (account_id, trn_id)
 LEFT JOIN r ON r.account_id = d.account_id AND r.trn_id = d.trn_id
 GROUP BY 1"""
+
+RULE_PROPOSALS_SQL = f"""{_CUR}, {_LEDGER},
+canon AS ({LABEL_CANONICAL_SQL}),
+votes AS (SELECT l.originalMcc, c.canonical AS category, count(*) AS n
+          FROM ledger l JOIN eff e ON l.account_id = e.account_id AND l.id = e.trn_id
+          JOIN canon c ON c.label = e.category
+          WHERE l.originalMcc IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, sum(n) OVER (PARTITION BY originalMcc) AS decided,
+                  row_number() OVER (PARTITION BY originalMcc ORDER BY n DESC, category) AS rn FROM votes)
+SELECT originalMcc, category, n AS agreeing, CAST(decided AS BIGINT) AS decided,
+       (SELECT count(*) FROM rules WHERE mcc = originalMcc) AS rules,
+       (SELECT count(*) FROM (SELECT DISTINCT account_id, trn_id, mcc FROM cur WHERE handle_marker) p
+        WHERE p.mcc = originalMcc) AS pending
+FROM ranked WHERE rn = 1"""
+
+RESTAGED_ROWS_SQL = f"""WITH {_rules('old_rules', 'mcc_rules')}, {_rules('rules', 'mcc_rules_next')},
+changed AS (SELECT mcc FROM (SELECT * FROM old_rules EXCEPT ALL SELECT * FROM rules)
+            UNION SELECT mcc FROM (SELECT * FROM rules EXCEPT ALL SELECT * FROM old_rules)),
+{_staging('en')}, {_EFFECTIVE}, {_CURRENT}
+SELECT * FROM cur WHERE mcc IN (SELECT mcc FROM changed)"""
+
+LOADS_BY_ACCOUNT_SQL = f"""WITH {_NEW_ROWS}, {_RULES}, {_staging('en', 'new_rows')},
+p AS (SELECT account_id, CASE WHEN min(epoch(fetched_at)) < 1735691400 THEN 1 ELSE 2 END AS run,
+             count(*) AS pages,
+             count(*) FILTER (CASE WHEN json_valid(body) THEN json_type(body) <> 'ARRAY' ELSE TRUE END)
+               AS quarantined
+      FROM statement_pages GROUP BY account_id),
+a AS (SELECT account_id, count(*) AS appended, max(time) + 1 AS nxt FROM new_rows GROUP BY account_id),
+s AS (SELECT account_id, count(*) AS staged FROM staging GROUP BY account_id),
+r AS (SELECT run, account_id, pages, quarantined, coalesce(appended, 0) AS appended,
+             coalesce(staged, 0) AS staged, greatest(coalesce(cursor, 0), coalesce(nxt, 0)) AS cursor
+      FROM p LEFT JOIN a USING (account_id) LEFT JOIN s USING (account_id)
+      LEFT JOIN cursors USING (account_id))
+SELECT * FROM r UNION ALL SELECT 3, account_id, pages, quarantined, 0, 0, cursor FROM r"""

@@ -47,9 +47,10 @@ def create_staging(raw: DataFrame, warehouse: Warehouse, lang: str = "en") -> in
     """Write staging from all raw rows when the table does not exist yet.
 
     The dimensions are read as the last refresh stored them.  Returns the
-    rows written, or 0 when staging already exists and was left alone.
+    rows written, or 0 when staging already exists and was left alone.  What a
+    crashed first write left behind is replaced.
     """
-    if warehouse.exists(STAGING_TABLE):
+    if warehouse.complete(STAGING_TABLE):
         return 0
     staged = enrich_transactions(raw, stored_dictionary(warehouse, lang), stored_rules(warehouse))
     return warehouse.write(staged, STAGING_TABLE)
@@ -61,7 +62,7 @@ def append_staging(raw: DataFrame, warehouse: Warehouse, lang: str = "en") -> in
     Creates staging from all rows when it is missing.  Earlier staging rows,
     and any edits to them, are never rewritten.
     """
-    if not warehouse.exists(STAGING_TABLE):
+    if not warehouse.complete(STAGING_TABLE):
         return create_staging(raw, warehouse, lang)
     marks = staging_high_water(warehouse.read(STAGING_TABLE))
     fresh = newer_than_staged(raw, marks)

@@ -25,10 +25,21 @@ def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the rule file as text cells; an empty cell reads as an empty string."""
     return (spark.read.schema(RULE_CELLS)
             .option("sep", ";").option("header", "true").option("escape", '"')
-            .option("nullValue", None).option("emptyValue", "")
+            .option("nullValue", None).option("emptyValue", "").option("multiLine", "true")
             .csv(path))
 
 
+def write_rules_csv(cells: DataFrame, path: str) -> None:
+    """Write rule cells as one file that :func:`read_rules_csv` reads back unchanged.
+
+    A rules file holds a few rows per four-digit code, so one task writes it.
+    """
+    (cells.select(*RULE_CELLS.fieldNames()).coalesce(1).write.mode("overwrite")
+     .option("sep", ";").option("header", "true").option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
+
+
 def flatten_dictionary(codes: DataFrame) -> DataFrame:
     """Nested dictionary rows to the flat columns; text is not altered."""
     return codes.select(

@@ -33,6 +33,10 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
+    def complete(self, name: str) -> bool:
+        """Whether a write of ``name`` has finished; a crashed one leaves a folder without the mark."""
+        return path_exists(self.spark, self.path(f"{name}/_SUCCESS"))
+
     def read(self, name: str, merge_schema: bool = False) -> DataFrame:
         reader = self.spark.read
         if merge_schema:

@@ -24,7 +24,7 @@ START_CURSORS = "start_cursors"
 
 def start_cursors(log: BatchedTable, warehouse: Warehouse) -> DataFrame:
     """The cursors in force when the stream first started, kept across restarts."""
-    if not warehouse.exists(START_CURSORS):
+    if not warehouse.complete(START_CURSORS):
         warehouse.write(current_cursors(log.read()).select("account_id", "cursor"), START_CURSORS)
     return warehouse.read(START_CURSORS)
 
