@@ -89,7 +89,7 @@ def currency_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 def large_transactions(spark: SparkSession, source_dir: str,
                        threshold: int = LARGE_AMOUNT) -> DataFrame:
     """Transactions at or above the size threshold."""
-    return reports.large_transactions(ledger_rows(spark, source_dir), threshold)
+    return reports.large_transactions(read_table(spark, source_dir, "raw_transactions"), threshold)
 
 
 def recurring_payments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerloom.plans.ingest import FETCH_AS_OF, with_item_columns, ingest_pages
 from ledgerloom.sources.raw_table import BatchedTable
 from ledgerloom.sources.tables import table_path
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.common import run_until_caught_up, schema_of, table_stream
+from ledgerloom.streaming.common import pace, run_until_caught_up, schema_of, table_stream
 
 START_CURSORS = "start_cursors"
 
@@ -30,7 +30,8 @@ def start_cursors(log: BatchedTable, warehouse: Warehouse) -> DataFrame:
 
 
 def run_ingest_stream(pages: DataFrame, raw: BatchedTable, log: BatchedTable,
-                      warehouse: Warehouse, checkpoint: str, as_of: int = FETCH_AS_OF) -> None:
+                      warehouse: Warehouse, checkpoint: str, as_of: int = FETCH_AS_OF,
+                      every: str | None = None) -> None:
     """Consume all landed pages available now, one load per micro-batch."""
     stored = start_cursors(log, warehouse)
 
@@ -41,7 +42,7 @@ def run_ingest_stream(pages: DataFrame, raw: BatchedTable, log: BatchedTable,
 
     query = (pages.writeStream.foreachBatch(load)
              .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+             .trigger(**pace(every)).start())
     run_until_caught_up(query)
 
 

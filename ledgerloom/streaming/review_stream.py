@@ -14,16 +14,17 @@ from ledgerloom.operators.review import queue_notices
 from ledgerloom.plans.staging import STAGING_TABLE, create_staging, refreshed_warehouse
 from ledgerloom.schemas import STAGING
 from ledgerloom.sources.tables import read_table
-from ledgerloom.streaming.common import run_until_caught_up, table_stream
+from ledgerloom.streaming.common import pace, run_until_caught_up, table_stream
 
 
 def run_review_stream(staging_rows: DataFrame, decisions: DataFrame, sink: str,
-                      checkpoint: str) -> None:
+                      checkpoint: str,
+                      every: str | None = None) -> None:
     """Append the notices of every pending, undecided staging row available now."""
     notices = queue_notices(staging_rows, decisions)
     query = (notices.writeStream.format("parquet").outputMode("append")
              .option("path", sink).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+             .trigger(**pace(every)).start())
     run_until_caught_up(query)
 
 
