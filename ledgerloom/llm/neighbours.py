@@ -29,6 +29,11 @@ WIDTH = 96
 _STEP = 4
 
 
+def _inner(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Inner products of each query with its own list of vectors."""
+    return np.matmul(vectors, queries[:, :, None])[:, :, 0]
+
+
 def search_layer(points: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray,
                  width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` best nodes found for each query, best first: (nodes, inner products).
@@ -43,7 +48,7 @@ def search_layer(points: np.ndarray, links: np.ndarray, queries: np.ndarray, ent
     near = np.full((n, width), -np.inf, np.float32)
     nodes[:, :entry.shape[1]] = entry
     near[:, :entry.shape[1]] = np.where(
-        entry >= 0, np.einsum("qed,qd->qe", points[entry], queries), -np.inf)
+        entry >= 0, _inner(points[entry], queries), -np.inf)
     seen[row, entry] = True
     done = nodes < 0
     active = np.arange(n)
@@ -59,8 +64,9 @@ def search_layer(points: np.ndarray, links: np.ndarray, queries: np.ndarray, ent
         found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
         found[seen[active[:, None], found]] = -1
         seen[active[:, None], found] = True
-        value = np.einsum("qed,qd->qe", points[found], queries[active])
-        value[found < 0] = -np.inf
+        value = np.full(found.shape, -np.inf, np.float32)
+        at, place = np.nonzero(found >= 0)
+        value[at, place] = np.einsum("ed,ed->e", points[found[at, place]], queries[active[at]])
         every = np.concatenate([near[active], value], axis=1)
         best = np.argpartition(-every, width - 1, axis=1)[:, :width]
         near[active] = every[here, best]
@@ -80,7 +86,7 @@ def choose_links(points: np.ndarray, own: np.ndarray, nodes: np.ndarray, near: n
     places then go to the best of those.
     """
     n, width = nodes.shape
-    between = np.einsum("qed,qfd->qef", points[nodes], points[nodes])
+    between = np.matmul(points[nodes], points[nodes].transpose(0, 2, 1))
     chosen = np.zeros((n, width), bool)
     for k in range(width):
         blocked = (chosen[:, :k] & (between[:, k, :k] > near[:, k, None])).any(axis=1)
@@ -138,11 +144,13 @@ def _link_back(points: np.ndarray, links: np.ndarray, batch: np.ndarray, most: i
     at = np.searchsorted(changed, target)
     known = (nodes[at, :most] == source[:, None]).any(axis=1)
     nodes[at[~known], most + place[~known]] = source[~known]
-    near = np.einsum("qed,qd->qe", points[nodes], points[changed])
+    near = _inner(points[nodes], points[changed])
     near[nodes < 0] = -np.inf
     order = np.argsort(-near, axis=1)
     nodes, near = np.take_along_axis(nodes, order, 1), np.take_along_axis(near, order, 1)
-    links[changed] = choose_links(points, changed, nodes, near, most)
+    links[changed] = nodes[:, :most]
+    full = nodes[:, most] >= 0
+    links[changed[full]] = choose_links(points, changed[full], nodes[full], near[full], most)
 
 
 def build_graph(points: np.ndarray, draws: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
