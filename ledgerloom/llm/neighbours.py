@@ -233,7 +233,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20,
     blocks = (
         usable.where("asks").select("vec_id", "embedding", F.size("embedding").alias("dimension"))
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-rows // (20 * QUERY_BLOCK))))))
-        .groupBy("dimension", "block").agg(F.collect_list(F.struct("vec_id", "embedding")).alias("asked")))
+        .groupBy("dimension", "block").agg(F.collect_list(F.struct("vec_id", "embedding")).alias("asked"))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,7 +245,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20,
                 for start in range(0, len(ids), 512):
                     yield _answers(points, copies, layers, ids[start:start + 512], raw[start:start + 512], k)
 
-    found = graphs.join(blocks, "dimension").select("graph", "asked").mapInArrow(
+    found = graphs.join(blocks, ["dimension", "shard"]).select("graph", "asked").mapInArrow(
         search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
