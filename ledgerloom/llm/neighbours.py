@@ -1,8 +1,10 @@
 """Nearest neighbours by inner product: a navigable small-world graph per shard.
 
 Equal vectors are one node, which keeps as many of the smallest ids as an answer can hold.
-Every vector gets one more component so that all have the same length; the largest inner
-product with a query is then also the nearest point, and greedy walks over the graph work.
+Every vector gets one more component so that all of a shard have the same length; the
+largest inner product with a query is then also the nearest point, and greedy walks over
+the graph work.  A shard holds vectors of similar length only: next to a far longer one,
+that component would leave no digits for the differences between the others.
 
 A node's level is drawn from its vector.  Layers are built from the top: nodes enter a layer
 in batches, each batch searches the layer as it is, and links go to near nodes in different
@@ -201,12 +203,18 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20,
         F.coalesce(queries, F.lit(False)).alias("asks")).dropDuplicates(["vec_id"]))
     same = Window.partitionBy("embedding").orderBy("vec_id")
     nodes = usable.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
-    square = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    rows, longest = usable.agg(F.count(F.lit(1)), F.max(square)).first()
-    shards = max(1, -(-rows // shard_rows))
-    sharded = nodes.select("vec_id", "embedding", F.size("embedding").alias("dimension"),
-                           F.pmod(F.xxhash64("embedding"), F.lit(shards)).alias("shard"))
-    reach = float(longest or 0.0)
+    square = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
+    # Lengths in a class differ by less than a factor of eight; length 1 is in the middle of one.
+    length_class = F.floor((F.log2(square) + 3) / 6)
+    sizes = sorted(usable.groupBy(length_class.alias("c")).count().collect())
+    rows, shards, places = sum(n for _, n in sizes), 0, []
+    for c, n in sizes:
+        places += [F.lit(c), F.struct(F.lit(shards).alias("first"), F.lit(-(-n // shard_rows)).alias("n"))]
+        shards += -(-n // shard_rows)
+    place = F.create_map(*places)[length_class] if places else F.struct(F.lit(0).alias("first"), F.lit(1).alias("n"))
+    sharded = nodes.withColumn("place", place).select(
+        "vec_id", "embedding", F.size("embedding").alias("dimension"),
+        (F.col("place.first") + F.pmod(F.xxhash64("embedding"), F.col("place.n"))).alias("shard"))
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         ids = table.column("vec_id").to_numpy()
@@ -222,9 +230,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20,
         draws = np.random.default_rng(7).uniform(1e-9, 1, len(raw))
         order = np.argsort(draws)
         raw, copies = raw[order], [copies[i] for i in order]
-        extra = np.sqrt(np.maximum(reach - (raw.astype(np.float64) ** 2).sum(axis=1), 0))
+        squares = (raw.astype(np.float64) ** 2).sum(axis=1)
+        exponent = int(np.frexp(np.sqrt(squares.max()))[1])
+        raw, squares = np.ldexp(raw, -exponent), np.ldexp(squares, -2 * exponent)
+        extra = np.sqrt(squares.max() - squares)
         points = np.vstack([np.hstack([raw, extra[:, None]]), np.zeros(raw.shape[1] + 1)]).astype(np.float32)
-        graph = pickle.dumps((points, copies, build_graph(points, draws[order])), protocol=5)
+        graph = pickle.dumps((points, exponent, copies, build_graph(points, draws[order])), protocol=5)
         return pa.table({"dimension": pa.array([key[0].as_py()], pa.int32()),
                          "shard": pa.array([key[1].as_py()], pa.int64()), "graph": pa.array([graph])})
 
@@ -234,16 +245,17 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20,
         usable.where("asks").select("vec_id", "embedding", F.size("embedding").alias("dimension"))
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-rows // (20 * QUERY_BLOCK))))))
         .groupBy("dimension", "block").agg(F.collect_list(F.struct("vec_id", "embedding")).alias("asked"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(shards, 1) - 1).cast("long")))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for graph, asked in zip(batch.column("graph"), batch.column("asked")):
-                points, copies, layers = pickle.loads(graph.as_py())
+                points, exponent, copies, layers = pickle.loads(graph.as_py())
                 ids = asked.values.field("vec_id").to_numpy()
                 raw = np.stack(asked.values.field("embedding").to_numpy(zero_copy_only=False))
                 for start in range(0, len(ids), 512):
-                    yield _answers(points, copies, layers, ids[start:start + 512], raw[start:start + 512], k)
+                    yield _answers(points, exponent, copies, layers,
+                                   ids[start:start + 512], raw[start:start + 512], k)
 
     found = graphs.join(blocks, ["dimension", "shard"]).select("graph", "asked").mapInArrow(
         search, "query_id long, vec_id long, score double")
@@ -252,16 +264,20 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20,
         "query_id", "rank", "vec_id", "score")
 
 
-def _answers(points: np.ndarray, copies: list[np.ndarray], layers: list, ids: np.ndarray,
+def _answers(points: np.ndarray, exponent: int, copies: list[np.ndarray], layers: list, ids: np.ndarray,
              raw: np.ndarray, k: int) -> pa.RecordBatch:
-    """The shard's ``k`` best ids for each query, scored in double precision."""
-    queries = np.hstack([raw, np.zeros((len(raw), 1), np.float32)]).astype(np.float32)
+    """The shard's ``k`` best ids for each query, scored in double precision.
+
+    ``points`` are the vectors divided by two to the power of ``exponent``.
+    """
+    scaled = np.ldexp(raw, -np.frexp(np.abs(raw).max(axis=1, keepdims=True))[1])
+    queries = np.hstack([scaled, np.zeros((len(raw), 1), np.float32)]).astype(np.float32)
     entry = _descend(points, layers[:-1], queries)[:, None] if len(layers) > 1 else np.zeros((len(raw), 1), int)
     nodes, _ = search_layer(points, layers[-1][1], queries, entry, max(WIDTH, 2 * k))
     rows = []
     for query, vector, found in zip(ids.tolist(), raw.astype(np.float64), nodes):
         found = found[found >= 0]
-        scores = (points[found, :-1].astype(np.float64) * vector).sum(axis=1)
+        scores = np.ldexp((points[found, :-1].astype(np.float64) * vector).sum(axis=1), exponent)
         members = [copies[i] for i in found]
         others = np.concatenate(members)
         scores = np.repeat(scores, [len(m) for m in members])
