@@ -4,13 +4,15 @@ Each task writes one archive whose records are separate gzip members.  Reading s
 the archives into byte ranges.  A task searches its range for the gzip magic number,
 accepts a place only if a member there decodes to a WARC header, and then reads on
 member by member; it owns the records that start in its range, also when the last one
-ends beyond it.
+ends beyond it.  Damaged members raise an error; the first one of a range is tested by the
+task that reads up to it.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from hashlib import sha1
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -88,10 +90,12 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
 
 def members(source: pa.NativeFile, start: int, stop: int) -> Iterator[bytes]:
-    """Decoded WARC records whose gzip member starts at or after ``start`` and before ``stop``."""
-    at, held = start, b""
+    """Decoded WARC records whose gzip member starts at or after ``start`` and before ``stop``.
+
+    Raises ValueError if a member does not follow another, or the start of the file, whole.
+    """
     source.seek(start)
-    aligned = False
+    at, held, aligned = start, source.read(READ_BYTES), start == 0
     while at < stop:
         if not aligned:
             if len(held) < len(MAGIC):
@@ -111,8 +115,10 @@ def members(source: pa.NativeFile, start: int, stop: int) -> Iterator[bytes]:
             if at >= stop:
                 return
         record, rest = _decode(source, held)
+        if record is None and aligned:
+            raise ValueError(f"damaged archive member at byte {at}")
         if record is None:
-            aligned, at, held = False, at + 1, rest[1:]
+            at, held = at + 1, rest[1:]
             continue
         yield record
         at, held, aligned = source.tell() - len(rest), rest, True
@@ -120,6 +126,8 @@ def members(source: pa.NativeFile, start: int, stop: int) -> Iterator[bytes]:
             held = source.read(READ_BYTES)
             if not held:
                 return
+    if aligned and _decode(source, held)[0] is None:
+        raise ValueError(f"damaged archive member at byte {at}")
 
 
 def _decode(source: pa.NativeFile, held: bytes) -> tuple[bytes | None, bytes]:
@@ -148,17 +156,25 @@ def _decode(source: pa.NativeFile, held: bytes) -> tuple[bytes | None, bytes]:
 
 
 def parse_record(record: bytes) -> dict:
-    """Fields of a response or revisit record; the payload of a revisit is None."""
+    """Fields of a response or revisit record; the payload of a revisit is None.
+
+    Size and digest of a response are those of the payload read; ValueError if its headers differ.
+    """
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     number = lambda name: (int(fields[name][10:-1]) if fields.get(name, "")[10:-1].lstrip("-").isdigit()
                            else None)
+    size = int(http.rsplit(b"Content-Length: ", 1)[1].split(b"\r\n")[0])
+    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] == "response":
+        stated, (size, digest) = (size, digest), (len(payload), sha1(payload).hexdigest())
+        if stated != (size, digest):
+            raise ValueError(f"payload of {fields['WARC-Record-ID']} differs from its headers")
     return {
         "page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"),
         "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
-        "payload_bytes": int(http.rsplit(b"Content-Length: ", 1)[1].split(b"\r\n")[0]),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+        "payload_bytes": size, "payload_digest": digest,
         "payload": payload if fields["WARC-Type"] == "response" else None,
     }
 
