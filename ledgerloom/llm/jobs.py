@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
-    fingerprints, mixing, near_duplicates, neighbours, pages, personal_data, quality, repeats,
-    tokenizer, warc,
+    fingerprints, mixing, near_duplicates, neighbours, packing, pages, personal_data, quality,
+    ranked_search, repeats, source_divergence, tokenizer, warc,
 )
 from ledgerloom.llm.tables import settled
 from ledgerloom.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKING_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,6 +37,26 @@ def tokenized_documents(spark: SparkSession, sf_dir: str,
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def packed_documents(spark: SparkSession, sf_dir: str,
+                     tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PACKING_RANK_FILE)
+    pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"), rank_file)
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents whose words match every benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, sf_dir, "documents"),
+                                        read_table(spark, sf_dir, "benchmark"))
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the words of each source differ from other sources of its language."""
+    return source_divergence.compare_sources(read_table(spark, sf_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near duplicates and whether it is the one to keep."""
     return near_duplicates.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
