@@ -9,6 +9,7 @@ advanced cursors.  Replaying the same pages appends nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ from ledgerloom.operators.cursors import (
     advance_cursors, current_cursors, cursor_lag, cursors_of_accounts, initial_cursors,
     request_ranges,
 )
-from ledgerloom.operators.pages import combine_items, late_rows, on_time_rows, page_chains
+from ledgerloom.operators.pages import (
+    combine_items, late_rows, match_pair, on_time_rows, page_chains,
+)
 from ledgerloom.operators.sizing import bounded_broadcast, spread
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.schemas import ITEM_FIELDS
@@ -44,36 +47,47 @@ class IngestResult:
     written: dict[str, int] = field(default_factory=dict)
 
 
-def combined_transactions(pages: DataFrame, extra: list[str] = ()) -> DataFrame:
-    """Items of all valid pages, each account's transaction once."""
+def combined_transactions(pages: DataFrame, extra: list[str] = (),
+                          seen: str | None = None) -> DataFrame:
+    """Items of all valid pages, each account's transaction once.
+
+    ``seen`` names a further column that orders versions of a transaction by preference.
+    """
     pages = spread(pages)
     schema = item_schema(list(extra))
     items = statement_items(pages, schema, keep=("page_id", "account_id", "fetched_at"))
-    return combine_items(items, ["account_id"] + [f.name for f in schema.fields])
+    return combine_items(items, ["account_id"] + [f.name for f in schema.fields], seen)
 
 
-def new_transactions(combined: DataFrame, raw: DataFrame, stored: DataFrame,
-                     as_of: int) -> DataFrame:
-    """On-time transactions whose (account_id, id) raw does not hold yet.
+def not_loaded(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """The rows whose (account_id, id) raw does not hold yet.
 
     The load's keys are usually few next to raw: when their count is within
     the broadcast bound they are shipped to the raw scan, which then streams
-    without a shuffle; otherwise both sides shuffle on the pair.
+    without a shuffle; otherwise both sides shuffle on the pair.  Items without
+    an id count as one transaction per account, so a replay adds none of them.
     """
-    kept = on_time_rows(combined, stored, as_of)
-    keys = bounded_broadcast(kept.select(*PAIR).dropDuplicates())
-    loaded = raw.select(*PAIR).join(keys, PAIR, "left_semi").dropDuplicates()
-    return kept.join(loaded, PAIR, "left_anti")
+    keys = bounded_broadcast(rows.select(*PAIR).dropDuplicates())
+    loaded = match_pair(raw.select(*PAIR), keys, "left_semi").dropDuplicates()
+    return match_pair(rows, loaded, "left_anti")
+
+
+def new_transactions(combined: DataFrame, raw: DataFrame, stored: DataFrame,
+                     as_of: int) -> DataFrame:
+    """On-time transactions that raw does not hold yet."""
+    return not_loaded(on_time_rows(combined, stored, as_of), raw)
 
 
 def ingest_pages(pages: DataFrame, raw: BatchedTable, cursor_log: BatchedTable,
                  warehouse: Warehouse, batch_id: int, as_of: int = FETCH_AS_OF,
-                 stored: DataFrame | None = None) -> IngestResult:
+                 pick: Callable[[DataFrame], DataFrame] | None = None) -> IngestResult:
     """Load one batch of landed pages.
 
-    ``stored`` are the cursors the lateness test uses (default: those in
-    force in ``cursor_log``).  Cursors are written only after the raw append
-    has committed, so a failed load leaves them untouched and can be replayed.
+    ``pick`` chooses the rows to append from the batch's transactions, which then have a
+    column ``seen`` that orders versions by preference.  Without it, on-time transactions
+    that raw lacks are appended, late being what lies before the cursors in ``cursor_log``.
+    Cursors are written only after the raw append has committed, so a failed load leaves
+    them untouched and can be replayed.
     """
     written: dict[str, int] = {}
     pages = spread(pages).persist()
@@ -81,11 +95,12 @@ def ingest_pages(pages: DataFrame, raw: BatchedTable, cursor_log: BatchedTable,
         quarantined_pages(pages), f"page_quarantine/batch-{batch_id:08d}")
     extra = extra_item_fields(pages)
     # Parsed once, then used by the load-size check and the new-row filter.
-    combined = combined_transactions(pages, extra).persist()
-    if stored is None:
-        stored = current_cursors(cursor_log.read(exclude_batch=batch_id)) \
-            .select("account_id", "cursor")
-    fresh = new_transactions(combined, raw.read(exclude_batch=batch_id), stored, as_of).persist()
+    combined = combined_transactions(pages, extra, seen="seen" if pick else None).persist()
+    if pick:
+        fresh = pick(combined).persist()
+    else:
+        stored = current_cursors(cursor_log.read(exclude_batch=batch_id)).select("account_id", "cursor")
+        fresh = new_transactions(combined, raw.read(exclude_batch=batch_id), stored, as_of).persist()
     try:
         if fresh.isEmpty():
             return IngestResult(None, None, written | {"raw_transactions": 0, "ingest_cursors": 0})
