@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.ingest import combined_transactions
 from ledgerloom.sources.dictionary import flatten_dictionary, parse_rule_cells, read_dictionary_json, read_rules_csv
-from ledgerloom.sources.statement_fetch import FetchFailed, fetch_pages, read_range
+from ledgerloom.sources.statement_fetch import (
+    FetchFailed, FetchPolicy, fetch_statements, read_range, request_report,
+)
+from ledgerloom.sources.warehouse import Warehouse
 
 
 def test_dictionary_file_flattens(spark):
@@ -49,37 +52,41 @@ def fake_bank(times_by_account, size, failures=None):
     return fetch
 
 
-@pytest.mark.parametrize("n", [499, 500, 1200])
-def test_every_item_arrives_once_after_combining(spark, n):
-    bank = fake_bank({"a": list(range(1000, 1000 + n))}, size=500)
-    ranges = spark.createDataFrame([("a", 0, 10_000)], "account_id string, range_from bigint, range_to bigint")
-    pages = fetch_pages(ranges, bank, delay=0).withColumn("page_id", F.monotonically_increasing_id()) \
-        .withColumn("fetched_at", F.current_timestamp())
-    combined = combined_transactions(pages)
-    assert combined.count() == n
-    assert combined.select("id").distinct().count() == n
+def test_every_item_arrives_once_after_combining(spark):
+    counts = {"a": 499, "b": 500, "c": 1200, "d": 0}
+    bank = fake_bank({k: list(range(1000, 1000 + n)) for k, n in counts.items()}, size=500)
+    ranges = spark.createDataFrame([(k, 0, 10_000) for k in counts],
+                                   "account_id string, range_from bigint, range_to bigint")
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="fetch-"))
+    pages = fetch_statements(ranges, bank, warehouse, run=3)
+    got = combined_transactions(pages).groupBy("account_id").agg(F.count_distinct("id"), F.count("id"))
+    assert {tuple(r) for r in got.collect()} == {(k, n, n) for k, n in counts.items() if n}
+    report = {(r.account_id, r.page_no): (r.range_to, r["items"], r.oldest, r.stalled)
+              for r in request_report(pages).collect()}
+    assert report["c", 1] == (1700, 500, 1201, False) and report["d", 0] == (10_000, 0, None, False)
+    assert report["b", 1] == (1000, 1, 1000, False) and len(report) == 1 + 2 + 3 + 1
+    assert pages.select("page_id").distinct().count() == pages.count()
 
 
-def test_a_full_page_in_one_second_fails():
+def test_a_full_page_in_one_second_stalls():
     bank = fake_bank({"a": [7] * 500}, size=500)
-    with pytest.raises(FetchFailed):
-        list(read_range(bank, "a", 0, 100, delay=0, sleep=lambda s: None))
+    pages = list(read_range(bank, "a", 0, 100))
+    assert [(upper, number, stalled) for upper, number, _, stalled in pages] == [(100, 0, False), (7, 1, True)]
 
 
 def test_one_failure_is_retried_and_two_fail():
     slept = []
     ok = fake_bank({"a": [5]}, size=500, failures={"a": 1})
-    assert len(list(read_range(ok, "a", 0, 10, delay=61, sleep=slept.append))) == 1
+    assert len(list(read_range(ok, "a", 0, 10, FetchPolicy(delay=61, sleep=slept.append)))) == 1
     assert slept == [61]
     bad = fake_bank({"a": [5]}, size=500, failures={"a": 2})
     with pytest.raises(FetchFailed):
-        list(read_range(bad, "a", 0, 10, delay=0, sleep=lambda s: None))
+        list(read_range(bad, "a", 0, 10, FetchPolicy(sleep=lambda s: None)))
 
 
 def test_export_rerun_replaces_the_months(spark, tiny):
     from ledgerloom.plans.review import review_decisions_apply
     from ledgerloom.plans.staging import export_by_month
-    from ledgerloom.sources.warehouse import Warehouse
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="export-"))
     current = review_decisions_apply(spark, tiny)
     export_by_month(current, warehouse, "by_month")
