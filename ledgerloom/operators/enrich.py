@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,15 +31,34 @@ def join_dictionary(raw: DataFrame, dictionary: DataFrame, checked: bool = False
 
 
 def join_rules(raw: DataFrame, rules: DataFrame, checked: bool = False) -> DataFrame:
-    """Left-join the parsed rules on the numeric code; repeated rules repeat rows."""
+    """Left-join the parsed rules on the numeric code; repeated rules repeat rows.
+
+    When both sides have a ``delivery``, a row only meets rules of its own delivery.
+    """
+    by_delivery = "delivery" in raw.columns and "delivery" in rules.columns
     r = rules.select(
+        *([F.col("delivery").alias("_rule_delivery")] if by_delivery else []),
         F.col("mcc").alias("_rule_mcc"),
         F.col("category").alias("_rule_category"),
         F.col("comment").alias("_rule_comment"),
         F.col("handle_marker").alias("_rule_marker"),
     )
     r = F.broadcast(r) if checked else bounded_broadcast(r)
-    return raw.join(r, raw["originalMcc"] == r["_rule_mcc"], "left").drop("_rule_mcc")
+    same = raw["originalMcc"] == r["_rule_mcc"]
+    if by_delivery:
+        same = same & (raw["delivery"] == r["_rule_delivery"])
+    return raw.join(r, same, "left").drop("_rule_mcc", "_rule_delivery")
+
+
+def with_delivery(raw: DataFrame, moments: list[int]) -> DataFrame:
+    """Add ``delivery``: the number of the rule delivery in force at the row's time.
+
+    Delivery 0 holds from the beginning and delivery ``k`` from the k-th of the ascending
+    ``moments``.  The number is found from the row alone, so the rules then meet it by
+    equality instead of a range join.
+    """
+    passed = [F.when(F.col("time") >= F.lit(m), 1).otherwise(0) for m in moments]
+    return raw.withColumn("delivery", reduce(lambda a, b: a + b, passed, F.lit(0)))
 
 
 def enrich_transactions(raw: DataFrame, dictionary: DataFrame, rules: DataFrame,

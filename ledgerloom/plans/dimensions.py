@@ -7,12 +7,16 @@ review marker does not parse are set aside in a quarantine table instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.schemas import DICTIONARY_COLUMNS
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.sources.dictionary import (
     DICTIONARY_TABLES, dictionary_for, flatten_dictionary, parse_rule_cells,
-    rejected_rules, valid_rules,
+    read_dictionary_json, read_rules_csv, rejected_rules, valid_rules,
 )
 from ledgerloom.sources.tables import read_table
 
@@ -35,6 +39,26 @@ def refresh_rules(rule_cells: DataFrame, warehouse: Warehouse) -> int:
     return warehouse.write(valid_rules(rule_cells), RULES_TABLE)
 
 
+def load_dictionary_files(spark: SparkSession, dictionaries: dict[str, str], rules: str,
+                          warehouse: Warehouse) -> dict[str, int]:
+    """Refresh the dictionaries and rules from files as delivered; return rows written per table.
+
+    ``dictionaries`` maps a language to its JSON file, ``rules`` is the semicolon-separated file.
+    """
+    codes = reduce(DataFrame.unionByName, [read_dictionary_json(spark, path, lang)
+                                           for lang, path in dictionaries.items()])
+    return refresh_dimensions(codes, read_rules_csv(spark, rules), warehouse)
+
+
+def stored_dimensions(warehouse: Warehouse) -> DataFrame:
+    """All rows of the stored dictionaries and rules, with the table each one is in."""
+    tables = [warehouse.read(t).withColumn("table_name", F.lit(t)) for t in DICTIONARY_TABLES.values()]
+    rules = stored_rules(warehouse).withColumn("mcc", F.col("mcc").cast("string"))
+    tables.append(rules.withColumn("table_name", F.lit(RULES_TABLE)))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return rows.select("table_name", *DICTIONARY_COLUMNS, "category", "comment", "handle_marker")
+
+
 def stored_dictionary(warehouse: Warehouse, lang: str = "en") -> DataFrame:
     return warehouse.read(DICTIONARY_TABLES[lang])
 

@@ -28,7 +28,7 @@ from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.schemas import ITEM_FIELDS
 from ledgerloom.sources.raw_table import BatchedTable
 from ledgerloom.sources.statements import (
-    extra_item_fields, item_schema, quarantined_pages, refetch_list, statement_items,
+    extra_item_fields, field_profile, item_schema, quarantined_pages, refetch_list, statement_items,
 )
 from ledgerloom.sources.tables import read_table, table_path
 
@@ -172,6 +172,12 @@ def statement_json_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return items.drop("item_pos")
 
 
+def statement_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields of the landed items, with their types, first appearance and whether raw has them."""
+    return field_profile(spread(read_table(spark, source_dir, "statement_pages")),
+                         read_table(spark, source_dir, "raw_transactions").columns)
+
+
 def page_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pages that cannot be loaded, with the reason and whether a retry succeeded."""
     return quarantined_pages(read_table(spark, source_dir, "statement_pages"))

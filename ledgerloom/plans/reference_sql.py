@@ -568,3 +568,56 @@ r AS (SELECT run, account_id, pages, quarantined, coalesce(appended, 0) AS appen
       FROM p LEFT JOIN a USING (account_id) LEFT JOIN s USING (account_id)
       LEFT JOIN cursors USING (account_id))
 SELECT * FROM r UNION ALL SELECT 3, account_id, pages, quarantined, 0, 0, cursor FROM r"""
+
+STAGING_OF_ITS_TIME_SQL = f"""WITH {_rules('old_rules', 'mcc_rules')}, {_rules('next_rules', 'mcc_rules_next')},
+rules AS (SELECT *, FALSE AS later FROM old_rules UNION ALL SELECT *, TRUE FROM next_rules),
+{_staging('en').replace('r.originalMcc = h.mcc', 'r.originalMcc = h.mcc AND h.later = (r.time >= 1719792000)')}
+SELECT * FROM staging"""
+
+_TRANSACTIONS = f"""WITH {_RULES}, {_staging('en')},
+t AS (SELECT account_id, trn_id, min(trn_unix) AS since, bool_or(handle_marker) AS flagged
+      FROM staging GROUP BY ALL)"""
+
+REMINDERS_SQL = f"""{_TRANSACTIONS}
+SELECT account_id, trn_id, since + 604800 AS due FROM t
+WHERE flagged AND NOT EXISTS (
+  SELECT 1 FROM review_decisions d WHERE d.account_id = t.account_id AND d.trn_id = t.trn_id
+    AND epoch(d.decided_at) <= t.since + 604800)"""
+
+DECISION_DELAYS_SQL = f"""{_TRANSACTIONS}
+SELECT t.account_id, t.trn_id, CAST(floor(min(epoch(d.decided_at) - t.since)) AS BIGINT) AS delay
+FROM t LEFT JOIN review_decisions d ON d.account_id = t.account_id AND d.trn_id = t.trn_id
+  AND epoch(d.decided_at) BETWEEN t.since AND t.since + 2592000
+GROUP BY ALL"""
+
+CATEGORY_DAYS_SQL = f"""WITH {_RULES}, {_staging('en')},
+k AS (SELECT account_id, trn_id, category, count(*) AS n FROM staging GROUP BY ALL),
+start AS (SELECT category, sum(n) AS n FROM k GROUP BY ALL),
+days AS (SELECT DISTINCT CAST(decided_at AS DATE) AS day FROM review_decisions),
+held AS (SELECT day, account_id, trn_id, arg_max(category, seq) AS category
+         FROM days JOIN review_decisions ON CAST(decided_at AS DATE) <= day GROUP BY ALL),
+grid AS (SELECT day, category, 0 AS n FROM days,
+                (SELECT category FROM start UNION SELECT category FROM review_decisions)),
+counts AS (
+  SELECT day, category, sum(n) AS uses FROM (
+    SELECT * FROM grid
+    UNION ALL SELECT day, category, n FROM days, start
+    UNION ALL SELECT held.day, k.category, -k.n FROM held JOIN k USING (account_id, trn_id)
+    UNION ALL SELECT held.day, held.category, k.n FROM held JOIN k USING (account_id, trn_id)) GROUP BY ALL),
+steps AS (
+  SELECT c.day, c.category, c.uses, coalesce(lag(c.uses) OVER (PARTITION BY c.category ORDER BY c.day), s.n, 0) AS was
+  FROM counts c LEFT JOIN start s USING (category))
+SELECT day, category, CAST(uses AS BIGINT) AS uses FROM steps WHERE uses <> was"""
+
+ITEM_FIELDS_SQL = """WITH items AS (
+  SELECT account_id, fetched_at, unnest(from_json(body, '["JSON"]')) AS item
+  FROM statement_pages WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE FALSE END),
+fields AS (
+  SELECT account_id, fetched_at, item, unnest(json_keys(item)) AS field
+  FROM items WHERE json_type(item) = 'OBJECT'),
+typed AS (SELECT *, json_type(json_extract(item, '$."' || field || '"')) AS t FROM fields)
+SELECT field, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                     WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS type,
+       count(*) AS items, count(DISTINCT account_id) AS accounts, min(fetched_at) AS first_fetched_at,
+       field IN (SELECT column_name FROM information_schema.columns WHERE table_name = 'raw_transactions') AS in_raw
+FROM typed GROUP BY ALL"""

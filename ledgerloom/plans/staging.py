@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.expressions import format_month, utc_timestamp_ntz
-from ledgerloom.operators.enrich import dimensions_checked, enrich_transactions, rule_change_impact
+from ledgerloom.operators.enrich import (
+    dimensions_checked, enrich_transactions, rule_change_impact, with_delivery,
+)
 from ledgerloom.operators.incremental import newer_than_staged, staging_high_water
 from ledgerloom.operators.review import apply_decisions, awaiting_review, effective_decisions
 from ledgerloom.plans.dimensions import refresh_dimensions, stored_dictionary, stored_rules
@@ -164,6 +167,31 @@ def staging_backfill_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(report, "month string, appended bigint")
 
 
+def restore_staging(raw: DataFrame, deliveries: list[tuple[int, DataFrame]], warehouse: Warehouse) -> int:
+    """Write staging as it was built over time: each row under the rules of its own time.
+
+    ``deliveries`` has (moment, rule cells); each delivery holds from its moment until the
+    next one's and replaces earlier ones whole.  The earliest also covers all time before it.
+    """
+    ordered = sorted(deliveries, key=lambda d: d[0])
+    rules = reduce(DataFrame.unionByName, [valid_rules(cells).withColumn("delivery", F.lit(number))
+                                           for number, (_, cells) in enumerate(ordered)])
+    warehouse.write(rules, "rule_deliveries")
+    dated = with_delivery(raw, [moment for moment, _ in ordered[1:]])
+    return warehouse.write(enrich_transactions(dated, stored_dictionary(warehouse),
+                                               warehouse.read("rule_deliveries")), STAGING_TABLE)
+
+
+def staging_as_of_rules(spark: SparkSession, source_dir: str,
+                        next_rules_from: int = INCREMENTAL_SPLIT) -> DataFrame:
+    """Rebuild lost staging with the rules in force at each transaction's own time."""
+    warehouse = refreshed_warehouse(spark, source_dir, "staging-as-of-rules")
+    restore_staging(read_table(spark, source_dir, "raw_transactions"),
+                    [(0, read_table(spark, source_dir, "mcc_rules")),
+                     (next_rules_from, read_table(spark, source_dir, "mcc_rules_next"))], warehouse)
+    return warehouse.read(STAGING_TABLE)
+
+
 EXPORT_SCHEMA_MONTH = "month"
 
 

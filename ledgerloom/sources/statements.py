@@ -80,6 +80,26 @@ def statement_items(pages: DataFrame, schema: T.StructType = STATEMENT_ITEM,
         *[F.col("_further")[f.metadata["item_field"]].alias(f.name) for f in further])
 
 
+def field_profile(pages: DataFrame, raw_columns: list[str]) -> DataFrame:
+    """Every field that items carry at their top level, one row per type of its value.
+
+    Items are read as VARIANT values, which keep any field and its type, so no list of
+    fields is needed.  ``in_raw`` tells whether ``raw_columns`` has exactly that name.
+    An item that repeats a field name cannot be read that way and is left out.
+    """
+    spark = pages.sparkSession
+    items = pages.where(is_valid_body(F.col("body"))).select(
+        "account_id", "fetched_at", F.explode(_objects("body")).alias("_text"))
+    items = items.select("account_id", "fetched_at", F.try_parse_json("_text").alias("_item"))
+    fields = items.lateralJoin(spark.tvf.variant_explode(F.col("_item").outer()))
+    shape = F.lower(F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0))
+    named = F.when(shape == "void", "null").when(
+        shape.isin("string", "boolean", "array", "object"), shape).otherwise("number")
+    return fields.groupBy(F.col("key").alias("field"), named.alias("type")).agg(
+        F.count(F.lit(1)).alias("items"), F.count_distinct("account_id").alias("accounts"),
+        F.min("fetched_at").alias("first_fetched_at")).withColumn("in_raw", F.col("field").isin(raw_columns))
+
+
 def quarantined_pages(pages: DataFrame) -> DataFrame:
     """Pages whose body is not a JSON array, with the reason and any retry.
 
