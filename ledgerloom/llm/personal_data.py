@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.tables import bounded_sample
 
 KINDS = ("email", "ip", "card", "phone")
-# Documents, at most, that the field is fitted to, and their length; all documents are searched.
+# Texts, at most, that the field is fitted to, and their length; all documents are searched whole.
 TRAINING_DOCUMENTS = 3000
 TRAINING_CHARS = 20_000
 SURE = 0.95
@@ -237,10 +237,16 @@ def find_spans(texts: list[str], field: Field) -> list[list[tuple[int, int, int,
 
 
 def fit_personal_data(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Field:
-    """Fit the field to at most ``training_documents`` documents with a digit or an at sign."""
-    marked = docs.select("doc_id", "text").where(
-        F.col("text").rlike("[0-9@]") & (F.length("text") <= TRAINING_CHARS))
-    return fit_field([row.text for row in bounded_sample(marked, "doc_id", training_documents).collect()])
+    """Fit the field to texts with a digit or an at sign from at most ``training_documents`` documents.
+
+    A text longer than ``TRAINING_CHARS`` is represented by a stretch of that length, taken
+    from a place that its hash gives.
+    """
+    spare = F.length("text") - TRAINING_CHARS
+    start = F.when(spare > 0, F.pmod(F.xxhash64("text"), spare) + 1).otherwise(1).cast("int")
+    marked = docs.select("doc_id", F.substring(F.col("text"), start, F.lit(TRAINING_CHARS)).alias("text")) \
+        .where(F.col("text").rlike("[0-9@]"))
+    return fit_field([row.text for row in bounded_sample(marked, ["doc_id", "text"], training_documents).collect()])
 
 
 def personal_spans(text: Column, field: Field) -> Column:

@@ -180,7 +180,7 @@ def fit_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> np.ndarr
     codes = patterns["votes"].to_numpy()
     good, _ = fit_labellers(codes[:, None] // 3 ** np.arange(LABELLERS) % 3,
                             patterns["n"].to_numpy(float))
-    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", training_rows).mapInArrow(
+    sample = bounded_sample(docs.select("doc_id", "text"), ["doc_id", "text"], training_rows).mapInArrow(
         describe, "votes long, features binary").toPandas()
     x = np.stack([np.frombuffer(f, np.float16) for f in sample["features"]]).astype(np.float32)
     belief = good[np.searchsorted(codes, sample["votes"].to_numpy())]

@@ -72,11 +72,13 @@ def join_split(left: DataFrame, right: DataFrame, key: str, spread_by: str,
     return dealt.drop("_parts").join(copied.drop("_parts"), [key, "_part"], how).drop("_part")
 
 
-def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most ``rows`` rows of ``df``, spread evenly by the hash of ``key``.
+def bounded_sample(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``df``, spread evenly by the hash of ``keys``.
 
     Only rows below a hash limit leave their tasks, so no task sends more than its share.
+    When copies share so few hashes that none lies below the limit, any rows will do.
     """
     share = min(1.0, 0.97 * rows / max(df.count(), 1))
     limit = min(int(share * (1 << 64)) - (1 << 63), (1 << 63) - 1)
-    return df.where(F.coalesce(F.xxhash64(key), F.lit(0)) <= F.lit(limit).cast("long")).limit(rows)
+    sample = df.where(F.xxhash64(*keys) <= F.lit(limit).cast("long")).limit(rows)
+    return df.limit(rows) if share < 1 and sample.isEmpty() else sample

@@ -32,6 +32,10 @@ SLICE_BYTES = 4 << 20
 # No match of the split pattern runs from a visible character into white space.
 _SAFE_CUT = re.compile(r"(?<=\S)[ \t\r\n]")
 
+# White space as the split pattern knows it.
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_WHITE = re.compile(f"[{_WHITE}]{{{PART_CHARS},}}")
+
 
 def text_parts(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
     """Cut ``text`` into parts of about ``part_chars`` that encode independently.
@@ -57,9 +61,32 @@ def load_encoding(rank_lines: bytes) -> tiktoken.Encoding:
                              special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _white_encoding(encoding: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same vocabulary for text of white space alone, which is one match of the split pattern."""
+    return tiktoken.Encoding("white", pat_str=r"\s+", mergeable_ranks=encoding._mergeable_ranks, special_tokens={})
+
+
+def _white_runs_apart(text: str) -> Iterator[tuple[bool, str]]:
+    """Cut ``text`` around very long runs of white space; tells which pieces are such runs.
+
+    The split pattern looks ahead from every place in a run, for which a very long one leaves it
+    no room.  It matches all of the run but the last character, or all at the end of the text.
+    """
+    start = 0
+    if len(text) > PART_CHARS:
+        for run in _LONG_WHITE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            yield False, text[start:run.start()]
+            yield True, text[run.start():end]
+            start = end
+    yield False, text[start:]
+
+
 def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """Token ids of a whole text; strings of special tokens are ordinary text."""
-    parts = [encoding.encode_to_numpy(part, disallowed_special=()) for part in text_parts(text)]
+    parts = [(_white_encoding(encoding) if white else encoding).encode_to_numpy(piece, disallowed_special=())
+             for part in text_parts(text) for white, piece in _white_runs_apart(part)]
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 

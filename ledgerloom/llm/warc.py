@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import join_split, settled
-from ledgerloom.workspace import run_folder
+from ledgerloom.workspace import path_exists, run_folder
 
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 16 << 20
@@ -179,6 +179,8 @@ def parse_record(record: bytes) -> dict:
     }
 
 
+_RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
+           "payload_digest string, payload binary")
 _PARSED = pa.schema([
     ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
     ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
@@ -210,12 +212,17 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, _PARSED)
 
-    return ranges.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, "
-                                   "payload_bytes long, payload_digest string, payload binary")
+    return ranges.mapInArrow(read, _RECORD)
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
-    """Write ``pages`` to new archives in the shared folder and read every record back."""
-    folder = run_folder(pages.sparkSession, "warc")
+    """Write ``pages`` to new archives in the shared folder and read every record back.
+
+    Without pages there are no archives, and the result is empty.
+    """
+    spark = pages.sparkSession
+    folder = run_folder(spark, "warc")
     write_archives(pages, folder)
-    return read_archives(pages.sparkSession, folder)
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], _RECORD)
+    return read_archives(spark, folder)
