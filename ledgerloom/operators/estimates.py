@@ -14,10 +14,8 @@ from ledgerloom.operators.reports import merchant_rows
 
 # Rank accuracy of the quantile sketch: ranks are within n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Accounts whose sketch estimate is at most this many merchants are counted exactly.
-EXACT_DISTINCT_UP_TO = 200
+# Size of a distinct-count sketch: exact below 2^13 keys, then with an error of about 1.1%.
+DISTINCT_LOG_ENTRIES = 13
 # Items the frequent-items sketch tracks; count errors stay below 3.5 / this share of N.
 TOP_ITEMS_TRACKED = 16_384
 
@@ -35,20 +33,13 @@ def spend_quantiles(spend_rows: DataFrame) -> DataFrame:
 
 
 def distinct_merchants(raw: DataFrame) -> DataFrame:
-    """Distinct merchant keys per account: a sketch, made exact for small accounts.
+    """Distinct merchant keys per account, from one theta sketch each.
 
-    A HyperLogLog sketch estimates every account.  Accounts whose estimate is
-    small are then counted exactly from their (account, merchant) pairs,
-    which are few by construction.
+    The sketch keeps up to ``2 ** DISTINCT_LOG_ENTRIES`` hashed keys.  Accounts with fewer
+    merchants are counted exactly, larger ones estimated, in the same single pass.
     """
-    rows = merchant_rows(raw).select("account_id", "merchant")
-    estimate = rows.groupBy("account_id").agg(
-        F.approx_count_distinct("merchant", DISTINCT_RSD).alias("_estimate"))
-    small = estimate.where(F.col("_estimate") <= EXACT_DISTINCT_UP_TO).select("account_id")
-    exact = rows.join(small, "account_id", "left_semi").dropDuplicates() \
-        .groupBy("account_id").agg(F.count(F.lit(1)).alias("_exact"))
-    return estimate.join(exact, "account_id", "left").select(
-        "account_id", F.coalesce("_exact", "_estimate").cast("bigint").alias("merchants"))
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(merchant, {DISTINCT_LOG_ENTRIES}))")
+    return merchant_rows(raw).groupBy("account_id").agg(sketch.cast("bigint").alias("merchants"))
 
 
 def top_merchants_overall(ledger: DataFrame, k: int = 100) -> DataFrame:

@@ -167,6 +167,9 @@ def decision_conflicts(decisions: DataFrame) -> DataFrame:
 def orphan_decisions(decisions: DataFrame, raw: DataFrame) -> DataFrame:
     """Distinct decision rows naming no loaded transaction of their account."""
     distinct = decisions.select(*PAIR, "seq", "category", "decided_at").dropDuplicates()
+    # Only raw rows whose id some decision names can matter.
+    named = bounded_broadcast(distinct.select("trn_id").distinct())
+    raw = raw.select("account_id", "id").join(named, F.col("id") == F.col("trn_id"), "left_semi")
     loaded_pairs = raw.select(F.col("account_id").alias("_a"), F.col("id").alias("trn_id")) \
         .dropDuplicates()
     loaded_ids = raw.select(F.col("id").alias("trn_id")).distinct()

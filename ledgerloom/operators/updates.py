@@ -117,7 +117,7 @@ def _request_struct() -> Column:
     return F.struct(*[F.col(f) for f in fields])
 
 
-def _fold(rows: DataFrame, cands: Column) -> DataFrame:
+def _fold(rows: DataFrame, cands: Column, keep: list[str]) -> DataFrame:
     """Apply each row's candidate requests in order; record which ones matched."""
     columns = list(COLUMN_TYPES)
     # The accumulator is typed with nullable fields: a request may set NULL
@@ -138,16 +138,17 @@ def _fold(rows: DataFrame, cands: Column) -> DataFrame:
 
     sorted_cands = F.array_sort(F.coalesce(cands, F.array()))
     folded = rows.withColumn("_r", F.aggregate(sorted_cands, init, step))
-    carried = [F.col("_prev_hits")] if "_prev_hits" in rows.columns else []
+    carried = [F.col(c) for c in ("_prev_hits", *keep) if c in rows.columns]
     return folded.select(*[F.col(f"_r.{c}").alias(c) for c in columns], *carried,
                          F.col("_r._hits").alias("_hits"))
 
 
 def apply_requests(staging: DataFrame, requests: DataFrame,
-                   max_unrouted: int = MAX_UNROUTED_PER_PASS) -> DataFrame:
+                   max_unrouted: int = MAX_UNROUTED_PER_PASS, keep: list[str] = ()) -> DataFrame:
     """Apply the edit requests to staging, keeping each row's multiplicity.
 
-    Returns the edited staging columns plus ``_hits``, the ids of the
+    Returns the edited staging columns, further columns named in ``keep`` as they are, and
+    ``_hits``, the ids of the
     requests whose tests all held on that row when they were applied.  The
     typed requests are a projection of the request table, one small row per
     request, cheap enough to recompute for routing, counting and each slice.
@@ -173,7 +174,7 @@ def apply_requests(staging: DataFrame, requests: DataFrame,
                       for r in firsts.select("ord").collect())
     edges = [None, *cuts, None]
 
-    rows = staging.select(*COLUMN_TYPES)
+    rows = staging.select(*COLUMN_TYPES, *keep)
     hits = None
     for lo, hi in zip(edges[:-1], edges[1:]):
         def in_slice(df, lo=lo, hi=hi):
@@ -190,7 +191,7 @@ def apply_requests(staging: DataFrame, requests: DataFrame,
         joined = rows.join(per_trn, rows[ROUTE_COLUMN] == per_trn["_route"], "left") \
             .withColumn("_one", F.lit(1)).join(F.broadcast(everywhere), "_one", "left")
         cands = F.concat(F.coalesce("_routed", F.array()), F.coalesce("_all", F.array()))
-        folded = _fold(joined, cands)
+        folded = _fold(joined, cands, list(keep))
         if hits is not None:
             folded = folded.withColumn("_hits", F.concat(F.col("_prev_hits"), F.col("_hits"))) \
                 .drop("_prev_hits")

@@ -621,3 +621,6 @@ SELECT field, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
        count(*) AS items, count(DISTINCT account_id) AS accounts, min(fetched_at) AS first_fetched_at,
        field IN (SELECT column_name FROM information_schema.columns WHERE table_name = 'raw_transactions') AS in_raw
 FROM typed GROUP BY ALL"""
+
+STAGING_PROGRESS_SQL = f"""WITH {_RULES}, {_staging('en')}
+SELECT max(trn_unix) AS staged_until, count(*) AS rows FROM staging"""

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import review
-from ledgerloom.plans.staging import current_staging, pending_staging
+from ledgerloom.operators.review import PAIR, apply_decisions, effective_decisions
+from ledgerloom.plans.staging import current_staging, pending_staging, staging_rows
 from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.warehouse import Warehouse
+
+# Buckets of stored staging and decisions.  For large tables pass as many as leave each
+# bucket at some hundred megabytes.
+REVIEW_BUCKETS = 16
 
 
 def review_decisions_apply(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,3 +72,23 @@ def review_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviewer activity per month: decisions, transactions, revisions, orphans."""
     return review.review_throughput(read_table(spark, source_dir, "review_decisions"),
                                     read_table(spark, source_dir, "raw_transactions"))
+
+
+def store_bucketed(df: DataFrame, warehouse: Warehouse, name: str, buckets: int = REVIEW_BUCKETS) -> DataFrame:
+    """Store rows in buckets by transaction, so that later joins on it need no shuffle."""
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    (df.repartition(buckets, *PAIR).write.bucketBy(buckets, *PAIR).sortBy(*PAIR)
+     .option("path", warehouse.path(name)).saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
+def bucketed_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current staging table from bucketed staging and decisions.
+
+    Both are shuffled once, when they are stored.  Every later review joins bucket to bucket.
+    """
+    warehouse = Warehouse.fresh(spark, "bucketed-review")
+    staging = store_bucketed(staging_rows(spark, source_dir), warehouse, "staging_by_transaction")
+    decisions = store_bucketed(read_table(spark, source_dir, "review_decisions"), warehouse,
+                               "decisions_by_transaction")
+    return apply_decisions(staging, effective_decisions(decisions))

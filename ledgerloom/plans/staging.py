@@ -13,7 +13,7 @@ from ledgerloom.functions.expressions import format_month, utc_timestamp_ntz
 from ledgerloom.operators.enrich import (
     dimensions_checked, enrich_transactions, rule_change_impact, with_delivery,
 )
-from ledgerloom.operators.incremental import newer_than_staged, staging_high_water
+from ledgerloom.operators.incremental import newer_than_staged, staged_until, staging_high_water
 from ledgerloom.operators.review import apply_decisions, awaiting_review, effective_decisions
 from ledgerloom.plans.dimensions import refresh_dimensions, stored_dictionary, stored_rules
 from ledgerloom.sources.warehouse import Warehouse
@@ -91,6 +91,13 @@ def staging_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(STAGING_TABLE)
 
 
+def staging_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far staging reaches and how many rows it holds, without reading any of them."""
+    warehouse = refreshed_warehouse(spark, source_dir, "staging-progress")
+    create_staging(read_table(spark, source_dir, "raw_transactions"), warehouse)
+    return staged_until(spark, warehouse.path(STAGING_TABLE))
+
+
 def staging_build_uk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staging with the Ukrainian code descriptions, for Ukrainian-speaking reviewers."""
     return staging_rows(spark, source_dir, lang="uk")

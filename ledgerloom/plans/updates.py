@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.updates import apply_requests, matched_counts, request_report
 from ledgerloom.plans.staging import staging_rows
+from ledgerloom.sources.file_table import FileTable
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -39,3 +40,26 @@ def update_request_validation(spark: SparkSession, source_dir: str) -> DataFrame
     requests = read_table(spark, source_dir, "update_requests")
     applied = apply_requests(staging_rows(spark, source_dir), requests)
     return request_report(requests, matched_counts(applied))
+
+
+def edit_files(table: FileTable, requests: DataFrame) -> int:
+    """Apply edit requests by rewriting only the files that hold matching rows.
+
+    A first pass finds those files without writing anything; only they are then read whole,
+    edited and replaced.  Returns how many there were.
+    """
+    located = table.read().select("*", F.col("_metadata.file_path").alias("file"))
+    hit = apply_requests(located, requests, keep=["file"]).where(F.size("_hits") > 0)
+    files = [r.file for r in hit.select("file").distinct().collect()]
+    if files:
+        table.replace(files, apply_requests(table.read(files), requests).drop("_hits"))
+    return len(files)
+
+
+def update_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging after all valid edit requests, with files that no request touches left as they are."""
+    table = FileTable(Warehouse.fresh(spark, "update-files"), "stg_transactions")
+    staged = staging_rows(spark, source_dir)
+    table.create(staged.repartitionByRange("trn_id").sortWithinPartitions("trn_id"))
+    edit_files(table, read_table(spark, source_dir, "update_requests"))
+    return table.read()
