@@ -3,10 +3,11 @@
 The model is a table of the most frequent label per feature value, learned
 with grouped aggregations: per merchant category code, and overall.  A
 transaction takes the label of its first level whose key was seen in
-training, with that key's share of the label as the confidence.  Held-out
-checks showed the code to be the strongest signal: merchant names and the
-rules' own category made predictions worse, so they are not features.  Fitting and predicting are joins and aggregations; nothing
-per-row runs in Python.
+training, with that key's share of the label as the confidence.
+
+On held-out decisions, words of the merchant's name, amount, hour, weekday and account
+added nothing to the code in a naive Bayes model, so they are not features.  Fitting and
+predicting are joins and aggregations; nothing per-row runs in Python.
 """
 
 from __future__ import annotations

@@ -67,18 +67,15 @@ def labelled_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def suggestion_quality(labelled: DataFrame, holdout_from: int) -> DataFrame:
-    """Held-out accuracy of the model next to the most-common-label-per-code baseline."""
+    """Held-out accuracy of the model next to that of the most common label per code."""
     train = labelled.where(F.col("time") < holdout_from)
     test = labelled.where(F.col("time") >= holdout_from)
-    model = suggest.predict(test, suggest.fit(train))
-    baseline_model = suggest.fit(train)
-    baseline = test
-    for level in ("mcc", "overall"):
-        m = baseline_model.where(F.col("level") == level).select(
-            F.col("key").alias(f"_k_{level}"), F.col("label").alias(f"_b_{level}"))
-        baseline = baseline.join(m, baseline[f"f_{level}"] == m[f"_k_{level}"], "left")
-    baseline = baseline.withColumn("suggestion", F.coalesce("_b_mcc", "_b_overall"))
-    got = suggest.accuracy(model).select(F.col("accuracy").alias("model_accuracy"), "rows")
+    per_code = train.groupBy("originalMcc").agg(F.mode("label", True).alias("_of_code"))
+    overall = train.agg(F.mode("label", True).alias("_of_all"))
+    baseline = test.join(per_code, "originalMcc", "left").join(F.broadcast(overall), how="inner") \
+        .withColumn("suggestion", F.coalesce("_of_code", "_of_all"))
+    got = suggest.accuracy(suggest.predict(test, suggest.fit(train))) \
+        .select(F.col("accuracy").alias("model_accuracy"), "rows")
     base = suggest.accuracy(baseline).select(F.col("accuracy").alias("baseline_accuracy"))
     return got.join(base, how="inner").withColumn("holdout_from", F.lit(holdout_from))
 
