@@ -179,8 +179,8 @@ def parse_record(record: bytes) -> dict:
     }
 
 
-_RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-           "payload_digest string, payload binary")
+_RECORD_DDL = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
+               "payload_digest string, payload binary")
 _PARSED = pa.schema([
     ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
     ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
@@ -212,7 +212,7 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, _PARSED)
 
-    return ranges.mapInArrow(read, _RECORD)
+    return ranges.mapInArrow(read, _RECORD_DDL)
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
@@ -224,5 +224,5 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     folder = run_folder(spark, "warc")
     write_archives(pages, folder)
     if not path_exists(spark, folder):
-        return spark.createDataFrame([], _RECORD)
+        return spark.createDataFrame([], _RECORD_DDL)
     return read_archives(spark, folder)
