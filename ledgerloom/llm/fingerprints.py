@@ -11,6 +11,7 @@ too large for the cells, both texts are sketched again with twice as many.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -18,10 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import shuffle_partitions, text_slices
+from ledgerloom.llm.tables import SLICE_BYTES, text_groups, text_slices
 from ledgerloom.llm.words import SHINGLE_BITS, hash_words, mix64, word_group_hashes
 
 CELLS = 24
+
+# Documents compared at once.
+RUN_ROWS = 1000
+
 _FIRST = np.iinfo(np.int64).min
 
 
@@ -121,9 +126,11 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     first, and repeated ids follow each other in order of their texts.
 
     Texts move once: documents are dealt into ranges of ``doc_id``, and the first of each
-    range is also sent to the range before.
+    range is also sent to the range before.  Tasks read their ranges in order and hold a
+    few documents at a time, however many there are or share an id.
     """
-    ranges = 2 * shuffle_partitions(docs)
+    groups = text_groups(docs)
+    ranges = 2 * groups
     known = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_FIRST))).alias("at"))
     shares = [k / ranges for k in range(1, ranges)]
     bounds = known.select(F.percentile_approx("at", shares, 10 * ranges)).first()[0] or []
@@ -151,25 +158,37 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), "at", (F.col("r") < 0).alias("guest"),
         F.when(F.col("r") < 0, -1 - F.col("r")).otherwise(F.col("r")).alias("r"))
 
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("guest", "ascending"), ("at", "ascending"), ("text", "ascending")])
-        n = table.num_rows - sum(table.column("guest").to_pylist())
-        ids, texts = table.column("doc_id").to_pylist(), table.column("text").to_pylist()
-        out = []
-        for a in range(0, n, 1000):
-            b = min(a + 1000, n)
-            own = texts[a:b + 1]
-            edited = [edited_text(t, f) for t, f in zip(own, own[1:])]
-            sets, changed = paragraph_digests(own), paragraph_digests(edited)
-            out.append(pa.record_batch([
-                pa.array(ids[a:b], pa.int64()), pa.array([len(t) for t in own[:b - a]], pa.int64()),
-                pa.array([sha256(t.encode()).hexdigest() for t in edited]),
-                pa.array(fingerprint_texts(sets[:b - a])), pa.array(fingerprint_texts(changed)),
-                pa.array(likeness(sets[:b - a], changed)), pa.array(likeness(sets[:b - a], sets[1:])),
-            ], schema=_COMPARED))
-        return pa.Table.from_batches(out, _COMPARED)
-
-    return dealt.groupBy("r").applyInArrow(
+    def compared(run: list[tuple]) -> pa.RecordBatch:
+        """Compare each document of a run with the one after it; the last only follows."""
+        own = [text for _, text in run]
+        edited = [edited_text(t, f) for t, f in zip(own, own[1:])]
+        sets, changed = paragraph_digests(own), paragraph_digests(edited)
+        return pa.record_batch([
+            pa.array([doc_id for doc_id, _ in run[:-1]], pa.int64()),
+            pa.array([len(t) for t in own[:-1]], pa.int64()),
+            pa.array([sha256(t.encode()).hexdigest() for t in edited]),
+            pa.array(fingerprint_texts(sets[:-1])), pa.array(fingerprint_texts(changed)),
+            pa.array(likeness(sets[:-1], changed)), pa.array(likeness(sets[:-1], sets[1:])),
+        ], schema=_COMPARED)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, size, current, closed = [], 0, None, False
+        for batch in batches:
+            for row in zip(*(batch.column(c) for c in ("r", "guest", "doc_id", "text"))):
+                r, guest, doc_id, text = (value.as_py() for value in row)
+                if r != current:
+                    run, size, current, closed = [], 0, r, False
+                if closed:
+                    continue
+                run.append((doc_id, text))
+                size += len(text)
+                closed = guest  # The first guest follows the range's last document.
+                if len(run) > 1 and (closed or len(run) > RUN_ROWS or size > SLICE_BYTES):
+                    yield compared(run)
+                    run, size = run[-1:], len(text)
+
+    ordered = dealt.repartition(groups, "r").sortWithinPartitions("r", "guest", "at", "text")
+    return ordered.select("r", "guest", "doc_id", "text").mapInArrow(
         compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                  "edited_fingerprint string, near_edited double, near_next double")
 

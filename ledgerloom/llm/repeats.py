@@ -9,7 +9,8 @@ maximal repeat, and those words are removed.
 
 Hashes travel in packed arrays, dealt by hash.  A task first settles what its own
 documents share and passes each hash on once, so a passage that a third of all
-documents hold costs no task more than one entry per batch of documents.
+documents hold costs no task more than one entry per batch of documents.  The number of
+groups and tasks grows with the texts, so none holds more than its share.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import shuffle_partitions, text_slices
+from ledgerloom.llm.tables import text_groups, text_slices
 from ledgerloom.llm.words import Words, hash_words, sequence_hashes, within
 
 MATCH_WORDS = 13
@@ -85,7 +86,7 @@ def _dealt(docs: np.ndarray, hashes: np.ndarray, earlier: bool, parts: int,
     return pa.RecordBatch.from_pylist(rows, _PACKED)
 
 
-def _answers(packed: DataFrame, earlier: bool, homes: int) -> DataFrame:
+def _answers(packed: DataFrame, earlier: bool, parts: int, homes: int) -> DataFrame:
     """Tell each document which of its hashes others have (``earlier``: smaller ids only)."""
 
     def answer(table: pa.Table) -> pa.Table:
@@ -105,7 +106,7 @@ def _answers(packed: DataFrame, earlier: bool, homes: int) -> DataFrame:
         hashes = np.concatenate([hashes[told], read((_ANSWER,), "hashes", np.uint64)])
         return pa.Table.from_pylist(_pack(_ANSWER, docs % homes, docs, hashes), _PACKED)
 
-    told = packed.groupBy("part").applyInArrow(answer, packed.schema)
+    told = packed.repartition(parts, "part").groupBy("part").applyInArrow(answer, packed.schema)
     return told.select(F.col("part").cast("long").alias("home"), "docs", "hashes")
 
 
@@ -126,7 +127,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     smaller ``doc_id``.  ``kept_text`` joins the other words by one space.  Null and empty
     texts have no words; rows that share a ``doc_id`` do not count as earlier than each other.
     """
-    parts = shuffle_partitions(docs)
+    parts = text_groups(docs)
     homes = 2 * parts + 1
     texts = docs.select("doc_id", "text", F.pmod(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_NO_ID))), F.lit(homes)).alias("home"))
@@ -178,10 +179,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     pa.array(kept, pa.binary()).cast(pa.string())], schema=_CUT))
         return pa.Table.from_batches(out, _CUT)
 
-    by_home = lambda df: df.groupBy("home")
-    seeds = _answers(docs.select("doc_id", "text").mapInArrow(anchors, packed), False, homes)
+    by_home = lambda df: df.repartition(parts, "home").groupBy("home")
+    seeds = _answers(docs.select("doc_id", "text").mapInArrow(anchors, packed), False, parts, homes)
     extended = by_home(texts).cogroup(by_home(seeds)).applyInArrow(windows, packed)
-    repeats = _answers(extended, True, homes)
+    repeats = _answers(extended, True, parts, homes)
     return by_home(texts).cogroup(by_home(repeats)).applyInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string")
 

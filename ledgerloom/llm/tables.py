@@ -16,6 +16,9 @@ from ledgerloom.workspace import run_folder
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
+# Bytes of text that documents grouped for one call may hold on average.
+GROUP_BYTES = 64 << 20
+
 
 def settled(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and read it back from a table in the cluster's shared folder.
@@ -32,6 +35,15 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def text_groups(docs: DataFrame) -> int:
+    """Into how many groups to deal ``docs`` so that a group's texts fit a task's memory.
+
+    Grows with the texts, and is at least the session's number of shuffle partitions.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(shuffle_partitions(docs), -(-size // GROUP_BYTES))
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text",
                 slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut a batch into row ranges of about ``slice_bytes`` of text, at most 4096 rows.

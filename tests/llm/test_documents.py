@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
-    fingerprints, mixing, near_duplicates, personal_data, quality, repeats, tokenizer,
+    fingerprints, mixing, near_duplicates, personal_data, quality, repeats, tables, tokenizer,
 )
 
 SCHEMA = "doc_id long, text string, source string, size string, bands string"
@@ -96,6 +96,30 @@ def test_fingerprints_recover_differences(docs):
             assert near == pytest.approx(len(own & x) / len(own | x) if own | x else 1.0)
 
 
+def test_fingerprints_follow_the_order_of_ids_and_texts(spark, monkeypatch):
+    # Made-up rows: many share an id or have none, so they end one range and open the next.
+    rows = [(k // 7 if k % 5 else None, f"text {k} " + "word " * (k % 11)) for k in range(120)]
+    monkeypatch.setattr(fingerprints, "RUN_ROWS", 4)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    key = lambda row: (row[0] is not None, row[0] or 0, row[1])
+    ordered = sorted(rows, key=key)
+    expected = sorted(hashlib.sha256(fingerprints.edited_text(t, f).encode()).hexdigest()
+                      for (_, t), (_, f) in zip(ordered, ordered[1:] + ordered[:1]))
+    assert sorted(r.edited_sha256 for r in fingerprints.fingerprint_documents(docs).collect()) == expected
+
+
+def test_repeats_among_shared_and_missing_ids(spark, monkeypatch):
+    # Made-up rows: one passage in documents that share ids or have none, over many small groups.
+    monkeypatch.setattr(tables, "GROUP_BYTES", 200)
+    passage = " ".join(f"p{k}" for k in range(20))
+    rows = [(3, passage), (3, "own " + passage), (None, passage + " end"), (5, passage), (1, "first"),
+            (2, None), (7, passage + " " + passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id, r.n_words, r.n_removed) for r in repeats.remove_repeats(docs).collect()), key=str)
+    assert got == sorted([(3, 20, 0), (3, 21, 0), (None, 21, 20), (5, 20, 20), (1, 1, 0), (2, 0, 0),
+                          (7, 40, 40)], key=str)
+
+
 def test_mix_meets_targets(docs):
     size = mixing.word_count(F.col("text"))
     rows = mixing.mix_sources(docs, size).select("document.doc_id", "document.source", "size",
