@@ -19,7 +19,9 @@ from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.category_stream import current_counts, run_category_stream, start_counts
 from ledgerloom.streaming.common import table_stream
-from ledgerloom.streaming.waiting_stream import EVENTS, reminders, run_waiting_stream
+from ledgerloom.streaming.waiting_stream import (
+    EVENTS, FOLLOWED, follow, outcomes, reminders, run_waiting_stream,
+)
 from tests.rows import raw_rows, rule_cells
 
 DAY = 86_400
@@ -55,6 +57,17 @@ def test_every_transaction_leaves_once_across_restarts(spark):
         ("late", 7 * DAY), ("silent", 20 + 7 * DAY), ("new", 15 * DAY)}
 
 
+def test_transactions_are_followed_by_joins_alone(spark):
+    """A step runs no Python for any transaction, and a missing account is matched like any other."""
+    moment = datetime.fromtimestamp(START, timezone.utc)
+    events = spark.createDataFrame([(None, "t", moment, "staged"), (None, "t", moment, "decided"),
+                                    ("a", "t", moment, "flagged")], EVENTS)
+    step = follow(events, spark.createDataFrame([], FOLLOWED), DAY, (START + DAY) * 1_000_000 + 1)
+    assert "Python" not in step._jdf.queryExecution().executedPlan().toString()
+    assert {(r.account_id, r.decided, r.delay) for r in outcomes(step.where("gone")).collect()} == {
+        (None, True, 0), ("a", False, None)}
+
+
 def test_category_counts_follow_every_batch(spark, tiny):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="category-test-"))
     start_counts(staging_rows(spark, tiny), warehouse)
