@@ -95,3 +95,19 @@ def test_export_rerun_replaces_the_months(spark, tiny):
     assert back.count() == current.count()
     assert back.select("month").distinct().count() == current.select(
         F.substring(F.col("ts").cast("string"), 1, 7)).distinct().count()
+
+
+def test_accounts_are_fetched_side_by_side(spark):
+    """Ranges that a grouping by account brings are still dealt over all partitions."""
+    parts = 2 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        accounts = spark.range(500).select(F.col("id").cast("string").alias("account_id")).distinct()
+        warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="fetch-test-"))
+        pages = fetch_statements(accounts.selectExpr("account_id", "0L range_from", "9L range_to"),
+                                 lambda account, lo, hi: [], warehouse)
+        assert pages.count() == 500
+        assert warehouse.read("request_ranges/batch-00000000").select("_metadata.file_path").distinct().count() == parts
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
