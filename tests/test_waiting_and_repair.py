@@ -68,6 +68,19 @@ def test_transactions_are_followed_by_joins_alone(spark):
         (None, True, 0), ("a", False, None)}
 
 
+def test_reminders_wait_in_stored_tables(spark):
+    """What waits between micro-batches is an ordinary table, and a reminder leaves it once."""
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="reminder-test-"))
+    moment = datetime.fromtimestamp(START, timezone.utc)
+    spark.createDataFrame([("a", "t", moment, "flagged")], EVENTS).write.parquet(warehouse.path("events"))
+    stream = table_stream(spark, warehouse.path("events"), spark.createDataFrame([], EVENTS).schema)
+    assert run_waiting_stream(stream, DAY, warehouse, "waiting").count() == 0
+    assert [r.trn_id for r in warehouse.read("waiting").where("not gone").collect()] == ["t"]
+    for _ in range(2):
+        left = run_waiting_stream(stream, DAY, warehouse, "waiting", ended=True)
+        assert [r.due for r in reminders(left, DAY).collect()] == [START + DAY]
+
+
 def test_category_counts_follow_every_batch(spark, tiny):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="category-test-"))
     start_counts(staging_rows(spark, tiny), warehouse)
