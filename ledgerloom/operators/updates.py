@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.operators.sizing import proven_small
 from ledgerloom.schemas import STAGING
 
 # Spark type name per staging column, for converting request values.
@@ -33,6 +34,9 @@ MAX_UNROUTED_PER_PASS = 10_000
 
 ROUTE_COLUMN = "trn_id"
 
+# Named transactions whose hashes, eight bytes each, are shipped to every executor.
+MAX_NAMED = 2_000_000
+
 
 def _convert(value: Column, type_name: str) -> Column:
     """Request text to a value of ``type_name``; NULL when it does not convert."""
@@ -143,6 +147,24 @@ def _fold(rows: DataFrame, cands: Column, keep: list[str]) -> DataFrame:
                          F.col("_r._hits").alias("_hits"))
 
 
+def _with_routed(rows: DataFrame, per_trn: DataFrame) -> DataFrame:
+    """Rows with the requests that name their transaction.
+
+    Requests name few of a table's transactions.  Hashes of those are shipped to the rows,
+    so that only rows with such a hash are shuffled to meet their requests.
+    """
+    def matched(some: DataFrame) -> DataFrame:
+        return some.join(per_trn, some[ROUTE_COLUMN] == per_trn["_route"], "left").drop("_route")
+
+    named = per_trn.select(F.xxhash64("_route").alias("_hash")).distinct()
+    if not proven_small(named, MAX_NAMED):
+        return matched(rows)
+    hashed = F.xxhash64(rows[ROUTE_COLUMN]) == F.col("_hash")
+    others = rows.join(F.broadcast(named), hashed, "left_anti")
+    return matched(rows.join(F.broadcast(named), hashed, "left_semi")).unionByName(
+        others.withColumn("_routed", F.lit(None).cast(per_trn.schema["_routed"].dataType)))
+
+
 def apply_requests(staging: DataFrame, requests: DataFrame,
                    max_unrouted: int = MAX_UNROUTED_PER_PASS, keep: list[str] = ()) -> DataFrame:
     """Apply the edit requests to staging, keeping each row's multiplicity.
@@ -188,8 +210,7 @@ def apply_requests(staging: DataFrame, requests: DataFrame,
             .agg(F.collect_list(_request_struct()).alias("_routed"))
         everywhere = in_slice(unrouted).agg(F.collect_list(_request_struct()).alias("_all")) \
             .withColumn("_one", F.lit(1))
-        joined = rows.join(per_trn, rows[ROUTE_COLUMN] == per_trn["_route"], "left") \
-            .withColumn("_one", F.lit(1)).join(F.broadcast(everywhere), "_one", "left")
+        joined = _with_routed(rows, per_trn).withColumn("_one", F.lit(1)).join(F.broadcast(everywhere), "_one", "left")
         cands = F.concat(F.coalesce("_routed", F.array()), F.coalesce("_all", F.array()))
         folded = _fold(joined, cands, list(keep))
         if hits is not None:

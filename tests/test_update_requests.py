@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from ledgerloom.operators.updates import apply_requests, matched_counts, request_report
+from ledgerloom.operators.updates import _with_routed, apply_requests, matched_counts, request_report
 
 STAGING_DDL = ("account_id string, trn_id string, trn_unix bigint, ts timestamp_ntz, "
                "bank_description string, mcc bigint, mcc_group_description string, "
@@ -117,3 +117,13 @@ def test_stored_requests_match_a_one_by_one_replay(spark, sf001):
     assert got_report == want_report
     got_rows = sorted(tuple(r[n] for n in names) for r in update_requests_apply(spark, sf001).collect())
     assert got_rows == sorted(tuple(r[n] for n in names) for r in want_rows)
+
+
+def test_rows_that_no_request_names_are_not_shuffled(spark):
+    """The staging rows reach their requests through hashes of the named transactions."""
+    rows = spark.createDataFrame([("a", f"t{k}") for k in range(9)] + [("a", None)], "account_id string, trn_id string")
+    named = spark.createDataFrame([("t3", [1]), ("elsewhere", [2])], "_route string, _routed array<int>")
+    joined = _with_routed(rows, named)
+    assert "LeftAnti, BuildRight" in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted((str(r.trn_id), r._routed) for r in joined.collect() if r._routed) == [("t3", [1])]
+    assert joined.count() == 10
