@@ -20,7 +20,7 @@ from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.category_stream import current_counts, run_category_stream, start_counts
 from ledgerloom.streaming.common import table_stream
 from ledgerloom.streaming.waiting_stream import (
-    EVENTS, FOLLOWED, follow, outcomes, reminders, run_waiting_stream,
+    EVENTS, FOLLOWED, follow, follow_time, outcomes, reminders, run_waiting_stream,
 )
 from tests.rows import raw_rows, rule_cells
 
@@ -165,3 +165,16 @@ def test_field_profile_tells_types_apart(spark):
                    ("Id", "number"): (1, 1, 2, False), ("v", "null"): (1, 1, 2, True),
                    ("v", "array"): (1, 1, 2, True), ("v", "number"): (1, 1, 1, True),
                    ("v", "object"): (1, 1, 1, True), ("a b", "string"): (1, 1, 1, False)}
+
+
+def test_waiting_transactions_are_not_shuffled_when_only_time_passes(spark):
+    """Made-up transactions: due, not due yet, decided, and a decision without its transaction."""
+    waiting = spark.createDataFrame(
+        [("a", "due", START, True, [], 0, False), ("a", "later", START + DAY, False, [], 0, False),
+         (None, "decided", START, True, [START * 1_000_000 + 5], 0, False), ("a", "early", None, None, [7], 0, False)],
+        FOLLOWED)
+    reached = (START + 7 * DAY) * 1_000_000 + 1
+    got = follow_time(waiting, 7 * DAY, reached)
+    want = follow(spark.createDataFrame([], EVENTS), waiting, 7 * DAY, reached)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
