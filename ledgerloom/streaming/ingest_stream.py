@@ -66,7 +66,9 @@ def preferred_changes(combined: DataFrame, start_raw: DataFrame, cursors: DataFr
             .where(F.col("_old").isNull() | (F.col("seen") > F.col("_old.seen")))
     else:
         rows = rows.withColumn("_old", F.lit(None).cast("struct<on_time:boolean,digest:string>"))
-    rows = rows.persist()
+    changes = f"{VERSIONS}_found/batch-{batch_id:08d}"
+    versions.warehouse.write(rows, changes)
+    rows = versions.warehouse.read(changes)
     versions.append(rows.select(*PAIR, "seen", "on_time", "digest"), batch_id)
     stands = F.coalesce(F.col("_old.on_time") & (F.col("_old.digest") == F.col("digest")), F.lit(False))
     return rows.where(F.col("on_time") & ~stands).select(*PAIR, *values)
