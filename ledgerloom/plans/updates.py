@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.updates import apply_requests, matched_counts, request_report
+from ledgerloom.operators.sizing import spread
 from ledgerloom.plans.staging import staging_rows
 from ledgerloom.sources.file_table import FileTable
 from ledgerloom.sources.tables import read_table
@@ -59,7 +60,7 @@ def edit_files(table: FileTable, requests: DataFrame) -> int:
 def update_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staging after all valid edit requests, with files that no request touches left as they are."""
     table = FileTable(Warehouse.fresh(spark, "update-files"), "stg_transactions")
-    staged = staging_rows(spark, source_dir)
-    table.create(staged.repartitionByRange("trn_id").sortWithinPartitions("trn_id"))
+    # Staged where it is read; only a table stored as a few large pieces is dealt into more files.
+    table.create(staging_rows(spark, source_dir, raw=spread(read_table(spark, source_dir, "raw_transactions"))))
     edit_files(table, read_table(spark, source_dir, "update_requests"))
     return table.read()

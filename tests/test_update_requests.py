@@ -127,3 +127,23 @@ def test_rows_that_no_request_names_are_not_shuffled(spark):
     assert "LeftAnti, BuildRight" in joined._jdf.queryExecution().executedPlan().toString()
     assert sorted((str(r.trn_id), r._routed) for r in joined.collect() if r._routed) == [("t3", [1])]
     assert joined.count() == 10
+
+
+def test_a_table_edited_by_files_is_stored_without_a_shuffle(spark, tiny, tmp_path, monkeypatch):
+    """Raw rows in as many files as there are cores are staged where they are read."""
+    from ledgerloom.plans import updates
+    from ledgerloom.sources.file_table import FileTable
+    from ledgerloom.sources.tables import read_table
+    for name in ("raw_transactions", "mcc_codes", "mcc_rules", "update_requests"):
+        files = 16 if name == "raw_transactions" else 1
+        read_table(spark, tiny, name).repartition(files).write.parquet(f"{tmp_path}/{name}.parquet")
+    plans, create = [], FileTable.create
+
+    def observed(table, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        create(table, rows)
+
+    monkeypatch.setattr(FileTable, "create", observed)
+    edited = updates.update_files(spark, str(tmp_path))
+    assert "Repartition" not in plans[0] and "Sort" not in plans[0]
+    assert sorted(map(str, edited.collect())) == sorted(map(str, updates.update_requests_apply(spark, tiny).collect()))
