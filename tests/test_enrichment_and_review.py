@@ -3,6 +3,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.enrich import enrich_transactions
+from ledgerloom.operators.sizing import split_by_key
 from ledgerloom.operators.review import (
     apply_decisions, effective_decisions, oldest_pending, oldest_pending_per_account, queue_positions,
 )
@@ -82,3 +83,14 @@ def test_only_rows_above_the_mark_are_new(spark):
     marks = spark.createDataFrame([("a", 100)], "account_id string, high_water bigint")
     got = sorted(r.id for r in newer_than_staged(raw, marks).collect())
     assert got == ["t101", "u"]
+
+
+def test_rows_that_no_decision_names_are_not_shuffled(spark):
+    rows = spark.createDataFrame([(a, f"t{k}") for a in ("a", "b", None) for k in range(50)] + [("a", None)],
+                                 "account_id string, trn_id string")
+    keys = spark.createDataFrame([("a", "t3"), ("b", "t4"), ("b", "t4"), ("c", "t3")], rows.schema)
+    named, others = split_by_key(rows, keys, ["account_id", "trn_id"])
+    assert {("a", "t3"), ("b", "t4")} <= {tuple(r) for r in named.collect()}
+    assert named.count() < 10 and named.count() + others.count() == rows.count()
+    plan = others._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan.lower()
