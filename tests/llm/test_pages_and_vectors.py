@@ -81,6 +81,26 @@ def test_copies_and_shared_paragraphs_stay_in_the_main_text(spark):
         5: "Quoted by two pages\n\nAnd the second one", 6: "Something else", 7: "Same", 8: "Same"}
 
 
+def test_articles_that_the_site_repeats_are_left_out(spark):
+    page = "<body><nav>Home</nav>{}<article><h2>Join us</h2><p>Read on for a month</article><footer>f</footer>"
+    story = "<article><h1>Story {0}</h1><p>Quoted by all</p><p>What only page {0} tells</p></article>"
+    rows = [(k, f"http://h/{k}", page.format(story.format(k))) for k in range(6)]
+    rows += [(6, "http://h/6", page.format("<p>A page that is longer than the teaser, without an article of its own")),
+             (7, "http://h/7", page.format(story.format(5))), (8, "http://alone/", page.format(""))]
+    found = pages.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1))
+    want = {k: f"Story {k}\n\nQuoted by all\n\nWhat only page {k} tells" for k in range(6)}
+    assert {r.page_id: r.text for r in found.collect()} == want | {
+        6: "A page that is longer than the teaser, without an article of its own", 7: want[5],
+        8: "Join us\n\nRead on for a month"}
+
+
+def test_repeated_lines_are_aligned_in_one_pass():
+    table = "<article><h1>{}</h1>" + "<td>0</td>" * 50_000 + "</article>"
+    first, second = (pages.text_lines(table.format(name)) for name in ("First table", "Second table"))
+    assert pages.main_text(first, [second, second]).startswith("First table\n\n0\n\n0")
+
+
 def test_wrappers_do_not_hide_the_main_text():
     story = "<article><h1>Title</h1><p>The story</p><div class='share'>Send</div></article>"
     for page in ('<div class="has-sidebar wide">{}</div><p>All rights</p>', "<form action=/>{}</form><p>All rights</p>",
