@@ -159,9 +159,9 @@ def fetch_statements(ranges: DataFrame, fetch: Fetch, warehouse: Warehouse, run:
     spark = ranges.sparkSession
     name = f"request_ranges/batch-{run:08d}"
     parts = 2 * spark.sparkContext.defaultParallelism
-    # Dealt by a hash of its own: ranges that come grouped by account would keep their
-    # partitions, which adaptive execution merges into one.
-    warehouse.write(ranges.select("account_id", "range_from", "range_to").repartition(parts, F.xxhash64("account_id"))
+    # Neighbouring accounts are asked for one after another, so that a bank that stores them
+    # together reads them once.
+    warehouse.write(ranges.select("account_id", "range_from", "range_to").repartitionByRange(parts, "account_id")
                     .sortWithinPartitions("account_id", "range_from"), name)
     spark.dataSource.register(statement_source(fetch, policy))
     pages = spark.read.format(FORMAT).option("firstPage", str(run << 44)).load(warehouse.path(name))

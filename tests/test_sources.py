@@ -111,3 +111,14 @@ def test_accounts_are_fetched_side_by_side(spark):
         assert warehouse.read("request_ranges/batch-00000000").select("_metadata.file_path").distinct().count() == parts
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_neighbouring_accounts_are_fetched_one_after_another(spark):
+    ranges = spark.range(2000).selectExpr("lpad(id, 4, '0') account_id", "0L range_from", "9L range_to")
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="fetch-test-"))
+    pages = fetch_statements(ranges.repartition(7), lambda account, lo, hi: [], warehouse)
+    tasks = pages.groupBy(F.shiftright("page_id", 24).alias("task")).agg(
+        F.min("account_id").alias("first"), F.max("account_id").alias("last"),
+        F.min_by("account_id", "page_id").alias("asked_first")).orderBy("first").collect()
+    assert len(tasks) > 1 and all(a["last"] < b["first"] for a, b in zip(tasks, tasks[1:]))
+    assert all(task.asked_first == task.first for task in tasks)
